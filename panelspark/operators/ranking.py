@@ -26,7 +26,7 @@ def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
 
 
 def bucketed_cumulative(
-    vals: DataFrame, by: list[str], order: str, weight: str, buckets: int = 64
+    vals: DataFrame, by: list[str], order: str, weight: str, buckets: int = 32
 ) -> tuple[DataFrame, DataFrame]:
     """Running sum of `weight` in `order` within each `by` group, computed bucket-wise.
 
@@ -35,7 +35,8 @@ def bucketed_cumulative(
      bucket table with `_bucket`, `_off` = sum before the bucket, `_tot`).
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = vals.groupBy(*by).agg(F.percentile_approx(order, probs, 10000).alias("_bounds"))
+    # bucket bounds only balance the work, so a coarse sketch suffices
+    bounds = vals.groupBy(*by).agg(F.percentile_approx(order, probs, 20 * buckets).alias("_bounds"))
     v = vals.join(bounds, by, "left").withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
     ).drop("_bounds")
@@ -50,6 +51,57 @@ def bucketed_cumulative(
     return out, offsets
 
 
+def bucketed_cumulative_multi(
+    vals: DataFrame, by: list[str], order: str, weights: list[str], buckets: int = 32
+) -> tuple[DataFrame, DataFrame]:
+    """Like `bucketed_cumulative` for several weight columns: adds `_cum_<w>` per weight,
+    and returns per-group totals `_tot_<w>`."""
+    probs = [i / buckets for i in range(1, buckets)]
+    # bucket bounds only balance the work, so a coarse sketch suffices
+    bounds = vals.groupBy(*by).agg(F.percentile_approx(order, probs, 20 * buckets).alias("_bounds"))
+    v = vals.join(bounds, by, "left").withColumn(
+        "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
+    ).drop("_bounds")
+    within = Window.partitionBy(*by, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    v = v.withColumns({f"_incl_{w}": F.sum(w).over(within) for w in weights})
+    totals = v.groupBy(*by, "_bucket").agg(*[F.sum(w).alias(f"_btot_{w}") for w in weights])
+    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumns({f"_off_{w}": F.coalesce(F.sum(f"_btot_{w}").over(before), F.lit(0)) for w in weights})
+    out = v.join(offsets.select(*by, "_bucket", *[f"_off_{w}" for w in weights]), [*by, "_bucket"])
+    out = out.withColumns({f"_cum_{w}": F.col(f"_off_{w}") + F.col(f"_incl_{w}") for w in weights})
+    out = out.drop(*[f"_incl_{w}" for w in weights], *[f"_off_{w}" for w in weights])
+    group_totals = totals.groupBy(*by).agg(*[F.sum(f"_btot_{w}").alias(f"_tot_{w}") for w in weights])
+    return out, group_totals
+
+
+def spearman(df: DataFrame, by: list[str], x: str, y: str) -> DataFrame:
+    """Spearman correlation per group over complete pairs: Pearson of average ranks,
+    ranked after incomplete pairs are removed.  Returns (by..., n, rho); rho NULL
+    for fewer than 2 pairs or a constant side.
+
+    Both sides are ranked in one bucketed pass: the values are stacked with a
+    side tag, so a single set of counts, bucket bounds and running sums serves
+    x and y.
+    """
+    pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(*by, F.col(x).alias("_x"), F.col(y).alias("_y"))
+    pairs, keys = _with_group(pairs, by)
+    stacked = pairs.select(*keys, F.inline(F.array(
+        F.struct(F.lit("x").alias("_side"), F.col("_x").alias("_v")),
+        F.struct(F.lit("y").alias("_side"), F.col("_y").alias("_v")),
+    )))
+    counts = stacked.groupBy(*keys, "_side", "_v").agg(F.count(F.lit(1)).alias("_n"))
+    cum, _ = bucketed_cumulative(counts, [*keys, "_side"], "_v", "_n")
+    ranks = cum.select(*keys, "_side", "_v", (F.col("_cum") - (F.col("_n") - 1) / 2.0).alias("_r"))
+    rx = ranks.where(F.col("_side") == "x").select(*keys, F.col("_v").alias("_x"), F.col("_r").alias("_rx"))
+    ry = ranks.where(F.col("_side") == "y").select(*keys, F.col("_v").alias("_y"), F.col("_r").alias("_ry"))
+    r = pairs.join(rx, [*keys, "_x"]).join(ry, [*keys, "_y"])
+    agg = [F.count(F.lit(1)).alias("n"), F.regr_sxy("_ry", "_rx").alias("_sxy"), F.regr_sxx("_ry", "_rx").alias("_sxx"), F.regr_syy("_ry", "_rx").alias("_syy")]
+    g = r.groupBy(*keys).agg(*agg)
+    rho = F.when((F.col("n") >= 2) & (F.col("_sxx") > 0) & (F.col("_syy") > 0), F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")))
+    out = g.select(*keys, F.col("n").cast("long").alias("n"), rho.alias("rho"))
+    return out.drop(_G) if not by else out
+
+
 def rank_global(df: DataFrame, by: list[str], value: str, out: str) -> DataFrame:
     """Add `out`: the average rank (1-based, ties share their mean position) of
     `value` within each `by` group; NULL values get NULL.  Safe for huge groups."""
