@@ -187,14 +187,15 @@ def target_encoding_tables(cur: DataFrame, threshold: int) -> DataFrame:
 
 def apply_target_encodings(df: DataFrame, enc: DataFrame) -> DataFrame:
     """Add sub_category_enc and sub_code_enc; values unseen below the threshold get the overall mean."""
-    overall = enc.where(F.col("column") == "_all").select(F.col("mean").alias("_overall"))
+    overall_row = enc.where(F.col("column") == "_all").select("mean").first()
+    overall = F.lit(overall_row["mean"] if overall_row else None).cast("double")
     sc = enc.where(F.col("column") == spec.SUB_CATEGORY).select(F.col("value").alias(spec.SUB_CATEGORY), F.col("mean").alias("_sc"))
     sd = enc.where(F.col("column") == spec.SUB_CODE).select(F.col("value").alias(spec.SUB_CODE), F.col("mean").alias("_sd"))
-    # the overall mean is a single row; the per-value tables are bounded by the key cardinality
-    out = df.join(sc, spec.SUB_CATEGORY, "left").join(sd, spec.SUB_CODE, "left").crossJoin(F.broadcast(overall))
+    # the per-value tables are bounded by the key cardinality; AQE picks the join strategy
+    out = df.join(sc, spec.SUB_CATEGORY, "left").join(sd, spec.SUB_CODE, "left")
     return out.withColumns(
-        {"sub_category_enc": F.coalesce("_sc", "_overall"), "sub_code_enc": F.coalesce("_sd", "_overall")}
-    ).drop("_sc", "_sd", "_overall")
+        {"sub_category_enc": F.coalesce(F.col("_sc"), overall), "sub_code_enc": F.coalesce(F.col("_sd"), overall)}
+    ).drop("_sc", "_sd")
 
 
 def _bundle(spark: SparkSession, data_dir: str, enhanced: bool) -> DataFrame:
@@ -223,8 +224,8 @@ def enhanced_feature_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LAG_DIFF_FEATURES_SQL = f"""
 WITH {CURRENT_TRAIN_SQL},
-l AS (UNPIVOT (SELECT id, code, sub_code, sub_category, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
-      ON feature_al, feature_am, feature_cg, feature_by, feature_s INTO NAME feature VALUE x INCLUDE NULLS)
+l AS (SELECT * FROM (SELECT id, code, sub_code, sub_category, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
+      UNPIVOT INCLUDE NULLS (x FOR feature IN (feature_al, feature_am, feature_cg, feature_by, feature_s)))
 SELECT id, feature,
   lag(x, 1) OVER w AS lag1, lag(x, 3) OVER w AS lag3, lag(x, 10) OVER w AS lag10, x - lag(x, 1) OVER w AS diff1
 FROM l WINDOW w AS (PARTITION BY code, sub_code, sub_category, horizon, feature ORDER BY ts_index)
@@ -232,8 +233,8 @@ FROM l WINDOW w AS (PARTITION BY code, sub_code, sub_category, horizon, feature
 
 ROLLING_FEATURES_SQL = f"""
 WITH {CURRENT_TRAIN_SQL},
-l AS (UNPIVOT (SELECT id, code, sub_code, sub_category, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
-      ON feature_al, feature_am, feature_cg, feature_by, feature_s INTO NAME feature VALUE x INCLUDE NULLS)
+l AS (SELECT * FROM (SELECT id, code, sub_code, sub_category, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
+      UNPIVOT INCLUDE NULLS (x FOR feature IN (feature_al, feature_am, feature_cg, feature_by, feature_s)))
 SELECT id, feature,
   avg(x) OVER (w ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS roll5,
   avg(x) OVER (w ROWS BETWEEN 9 PRECEDING AND CURRENT ROW) AS roll10,
@@ -260,8 +261,8 @@ FROM l WINDOW w AS (PARTITION BY ts_index, sub_category, feature)
 
 CROSS_SECTION_RANK_SQL = f"""
 WITH {CURRENT_TRAIN_SQL},
-l AS (UNPIVOT (SELECT id, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
-      ON feature_al, feature_am, feature_cg, feature_by, feature_s INTO NAME feature VALUE x INCLUDE NULLS)
+l AS (SELECT * FROM (SELECT id, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
+      UNPIVOT INCLUDE NULLS (x FOR feature IN (feature_al, feature_am, feature_cg, feature_by, feature_s)))
 SELECT id, feature,
   CASE WHEN x IS NOT NULL THEN (rank() OVER w + count(x) OVER w) / 2.0 / count(x) OVER (PARTITION BY horizon, ts_index, feature) END AS rk
 FROM l WINDOW w AS (PARTITION BY horizon, ts_index, feature ORDER BY x NULLS LAST)
@@ -269,8 +270,8 @@ FROM l WINDOW w AS (PARTITION BY horizon, ts_index, feature ORDER BY x NULLS LAS
 
 FILL_FORWARD_BACK_SQL = f"""
 WITH {CURRENT_TRAIN_SQL},
-l AS (UNPIVOT (SELECT id, code, sub_code, sub_category, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
-      ON feature_al, feature_am, feature_cg, feature_by, feature_s INTO NAME feature VALUE x INCLUDE NULLS)
+l AS (SELECT * FROM (SELECT id, code, sub_code, sub_category, horizon, ts_index, feature_al, feature_am, feature_cg, feature_by, feature_s FROM cur)
+      UNPIVOT INCLUDE NULLS (x FOR feature IN (feature_al, feature_am, feature_cg, feature_by, feature_s)))
 SELECT id, feature,
   coalesce(x, last_value(x IGNORE NULLS) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
               first_value(x IGNORE NULLS) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING), 0) AS filled
