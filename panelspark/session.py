@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "pan
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -28,11 +30,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs write their outputs, saved state and lineage cuts below it.  It is
-    read from the session; the caller must set it (tests set their own).
+    read from the session; a local session without one gets a fresh local
+    folder, any other session must set it.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:
+            sc.setCheckpointDir(d)
+    if not d and sc.master.startswith("local"):
+        # A local session has no shared storage: its own machine is the whole cluster.
+        d = tempfile.mkdtemp(prefix="panelspark-ckpt-")
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir()
     if not d:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir or call "

@@ -124,8 +124,13 @@ PANEL_DOUBLE_COLUMNS = (
 ).split()
 
 
+def sql_is_nan(c: str) -> str:
+    """NaN test for reference SQL; spelled out because a bare isnan() can miss NaN read from Parquet."""
+    return f"(isnan({c}) OR NOT (isfinite({c}) OR isinf({c})))"
+
+
 def _nan_select(table: str, cols: list[str]) -> str:
-    repl = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in cols)
+    repl = ", ".join(f"CASE WHEN {sql_is_nan(c)} THEN NULL ELSE {c} END AS {c}" for c in cols)
     return f"SELECT * REPLACE ({repl}) FROM {table}"
 
 
