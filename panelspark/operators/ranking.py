@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelspark.session import checkpoint_dir
+
 _G = "_grp"
 
 
@@ -25,6 +27,21 @@ def _with_group(df: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_G, F.lit(0)), [_G]
 
 
+def _bucket_bounds(vals: DataFrame, by: list[str], order: str, buckets: int) -> DataFrame:
+    """Per group, `buckets - 1` ordered cut points of `order`, fixed once.
+
+    The bounds only balance the work, so a coarse sketch suffices.  But the
+    sketch depends on the order its input arrives in, and the bucket of a
+    value is read by two branches of the plan (running sums and bucket
+    totals), so the bounds are checkpointed: both branches then see the same
+    cut points, also when a lost task is recomputed.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = vals.groupBy(*by).agg(F.percentile_approx(order, probs, 20 * buckets).alias("_bounds"))
+    checkpoint_dir(vals.sparkSession)
+    return bounds.checkpoint(eager=True)
+
+
 def bucketed_cumulative(
     vals: DataFrame, by: list[str], order: str, weight: str, buckets: int = 32
 ) -> tuple[DataFrame, DataFrame]:
@@ -34,9 +51,7 @@ def bucketed_cumulative(
     (rows with `_bucket`, `_cum` = inclusive running sum, and
      bucket table with `_bucket`, `_off` = sum before the bucket, `_tot`).
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    # bucket bounds only balance the work, so a coarse sketch suffices
-    bounds = vals.groupBy(*by).agg(F.percentile_approx(order, probs, 20 * buckets).alias("_bounds"))
+    bounds = _bucket_bounds(vals, by, order, buckets)
     v = vals.join(bounds, by, "left").withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
     ).drop("_bounds")
@@ -56,9 +71,7 @@ def bucketed_cumulative_multi(
 ) -> tuple[DataFrame, DataFrame]:
     """Like `bucketed_cumulative` for several weight columns: adds `_cum_<w>` per weight,
     and returns per-group totals `_tot_<w>`."""
-    probs = [i / buckets for i in range(1, buckets)]
-    # bucket bounds only balance the work, so a coarse sketch suffices
-    bounds = vals.groupBy(*by).agg(F.percentile_approx(order, probs, 20 * buckets).alias("_bounds"))
+    bounds = _bucket_bounds(vals, by, order, buckets)
     v = vals.join(bounds, by, "left").withColumn(
         "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col(order)))
     ).drop("_bounds")

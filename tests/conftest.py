@@ -1,16 +1,17 @@
 import os
-import tempfile
+import sys
 
 import pytest
 
 from panelspark.session import local_session
 
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
+
 
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores="4", shuffle_partitions=4, app="panelspark-tests")
-    if not s.sparkContext.getCheckpointDir():
-        s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="panelspark-ckpt-"))
+    s.sparkContext.setLogLevel("ERROR")
     yield s
 
 
