@@ -111,3 +111,16 @@ def kolmogorov_q(x: Column) -> Column:
     )
     q = F.when(x <= 0, 1.0).when(x < 1.0, small).otherwise(alt)
     return F.when(q < 0, 0.0).when(q > 1, 1.0).otherwise(q)
+
+
+def level_of(name: str | Column, levels: dict[str, float] | None) -> Column:
+    """The level of the column whose name is held in `name` (long tables); 0 when unknown."""
+    if not levels:
+        return F.lit(0.0)
+    lookup = F.create_map(*[v for k, lv in levels.items() for v in (F.lit(k), F.lit(float(lv)))])
+    return F.coalesce(F.element_at(lookup, col(name)), F.lit(0.0))
+
+
+def centred(x: str | Column, name: str | Column, levels: dict[str, float] | None) -> Column:
+    """`x` minus the level of its column (see `level_of`)."""
+    return col(x) - level_of(name, levels)

@@ -15,30 +15,34 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark import spec
-from panelspark.functions.stats import finite_or_null, is_finite, kolmogorov_q, safe_corr
+from panelspark.functions.stats import centred, finite_or_null, is_finite, kolmogorov_q, level_of, safe_corr
 from panelspark.operators.correlation import pairwise_corr, pairwise_moments
 from panelspark.operators.ranking import bucketed_cumulative_multi, rank_in_groups, spearman
 from panelspark.operators.reshape import long
-from panelspark.sources.panel import CURRENT_TRAIN_SQL, TEST_SQL, current_train, holdout_threshold, steps_table, test_panel
+from panelspark.sources.panel import CURRENT_TRAIN_SQL, TEST_SQL, current_train, holdout_threshold, steps_table, test_panel, typical_levels
 
 
-def _target_pairs(cur: DataFrame, keys: list[str] | None = None, features: list[str] | None = None) -> DataFrame:
-    """(keys..., feature, x, y) over complete finite pairs of each feature with the target."""
+def _target_pairs(cur: DataFrame, keys: list[str] | None = None, features: list[str] | None = None, levels: dict[str, float] | None = None) -> DataFrame:
+    """(keys..., feature, x, y, xc) over complete finite pairs of each feature with the target.
+
+    `xc` is x minus its column's typical level, for precise Pearson sums.
+    """
     keys = list(keys or [])
     features = features or spec.double_features(cur)
     lg = long(cur, [*keys, spec.TARGET], features).withColumnRenamed(spec.TARGET, "y")
-    return lg.where(is_finite("x") & is_finite("y"))
+    return lg.where(is_finite("x") & is_finite("y")).withColumn("xc", centred("x", "feature", levels))
 
 
-def target_correlations(cur: DataFrame) -> DataFrame:
+def target_correlations(cur: DataFrame, levels: dict[str, float] | None = None) -> DataFrame:
     """(feature, n, corr): Pearson of each DOUBLE feature with the target over complete finite pairs."""
-    pairs = _target_pairs(cur)
-    return pairs.groupBy("feature").agg(F.count(F.lit(1)).cast("long").alias("n"), safe_corr("y", "x").alias("corr"))
+    pairs = _target_pairs(cur, levels=levels)
+    return pairs.groupBy("feature").agg(F.count(F.lit(1)).cast("long").alias("n"), safe_corr("y", "xc").alias("corr"))
 
 
 def target_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank features by |Pearson r| with the target; bands at 0.05, 0.02 and 0.01."""
-    c = target_correlations(current_train(spark, data_dir))
+    cur = current_train(spark, data_dir)
+    c = target_correlations(cur, typical_levels(spark, data_dir, spec.double_features(cur)))
     abs_c = F.abs("corr")
     w = Window.orderBy(F.col("abs_corr").desc_nulls_last(), F.col("feature"))
     band = F.when(F.col("abs_corr").isNull(), F.lit(None).cast("string")).when(F.col("abs_corr") > 0.05, "strong").when(
@@ -52,8 +56,9 @@ def target_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pearson_vs_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """|Pearson| and |Spearman| of each feature with the target, and their gap."""
-    pairs = _target_pairs(current_train(spark, data_dir))
-    p = pairs.groupBy("feature").agg(safe_corr("y", "x").alias("_p"))
+    cur = current_train(spark, data_dir)
+    pairs = _target_pairs(cur, levels=typical_levels(spark, data_dir, spec.double_features(cur)))
+    p = pairs.groupBy("feature").agg(safe_corr("y", "xc").alias("_p"))
     s = spearman(pairs, ["feature"], "x", "y")
     return p.join(s, "feature", "full").select(
         "feature", F.abs("_p").alias("pearson"), F.abs("rho").alias("spearman"), (F.abs("rho") - F.abs("_p")).alias("gap")
@@ -76,10 +81,18 @@ def mean_shift_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_train(spark, data_dir)
     tst = test_panel(spark, data_dir)
     feats = spec.double_features(cur) + [c for c in ("feature_a", "feature_ch") if c in cur.columns]
-    tr = long(cur, [], feats).where(is_finite("x")).groupBy("feature").agg(F.avg("x").alias("train_mean"), F.stddev_samp("x").alias("_std"))
-    te = long(tst, [], [f for f in feats if f in tst.columns]).where(is_finite("x")).groupBy("feature").agg(F.avg("x").alias("test_mean"))
-    j = tr.join(te, "feature", "full")
-    shift = F.abs(F.col("train_mean") - F.col("test_mean")) / (F.coalesce(F.col("_std"), F.lit(0.0)) + 1e-10)
+    lv = typical_levels(spark, data_dir, feats)
+    # means and spread of the centred values keep full precision; the level is added back for display
+    tr = long(cur, [], feats).where(is_finite("x")).withColumn("xc", centred("x", "feature", lv)).groupBy("feature").agg(
+        F.avg("xc").alias("_mc_tr"), F.stddev_samp("xc").alias("_std")
+    )
+    te = long(tst, [], [f for f in feats if f in tst.columns]).where(is_finite("x")).withColumn("xc", centred("x", "feature", lv)).groupBy("feature").agg(
+        F.avg("xc").alias("_mc_te")
+    )
+    j = tr.join(te, "feature", "full").withColumns(
+        {"train_mean": F.col("_mc_tr") + level_of("feature", lv), "test_mean": F.col("_mc_te") + level_of("feature", lv)}
+    )
+    shift = F.abs(F.col("_mc_tr") - F.col("_mc_te")) / (F.coalesce(F.col("_std"), F.lit(0.0)) + 1e-10)
     j = j.withColumn("shift", shift)
     flag = F.when(F.col("shift").isNull(), F.lit(None).cast("string")).when(F.col("shift") > 1.0, "large").when(F.col("shift") > 0.5, "moderate").otherwise("none")
     return j.select("feature", "train_mean", "test_mean", "shift", flag.alias("flag"))
@@ -450,9 +463,10 @@ _UNPIVOT_FEATURES = ", ".join(_DOUBLE_FEATURES)
 TARGET_CORRELATION_RANK_SQL = f"""
 WITH {CURRENT_TRAIN_SQL},
 l AS (UNPIVOT (SELECT y_target, {_UNPIVOT_FEATURES} FROM cur) ON {_UNPIVOT_FEATURES} INTO NAME feature VALUE x),
-p AS (SELECT feature, x, y_target AS y FROM l WHERE x IS NOT NULL AND isfinite(x) AND y_target IS NOT NULL AND isfinite(y_target)),
-c AS (SELECT feature, CASE WHEN regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 AND count(*) >= 2
-                           THEN regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)) END AS corr FROM p GROUP BY feature)
+p0 AS (SELECT feature, x, y_target AS y FROM l WHERE x IS NOT NULL AND isfinite(x) AND y_target IS NOT NULL AND isfinite(y_target)),
+p AS (SELECT *, x - min(x) OVER (PARTITION BY feature) AS xc FROM p0),
+c AS (SELECT feature, CASE WHEN regr_sxx(y, xc) > 0 AND regr_syy(y, xc) > 0 AND count(*) >= 2
+                           THEN regr_sxy(y, xc) / sqrt(regr_sxx(y, xc) * regr_syy(y, xc)) END AS corr FROM p GROUP BY feature)
 SELECT feature, corr, abs(corr) AS abs_corr,
        row_number() OVER (ORDER BY abs(corr) DESC NULLS LAST, feature)::INT AS rank,
        CASE WHEN corr IS NULL THEN NULL WHEN abs(corr) > 0.05 THEN 'strong' WHEN abs(corr) > 0.02 THEN 'weak'
@@ -463,11 +477,12 @@ FROM c
 PEARSON_VS_SPEARMAN_SQL = f"""
 WITH {CURRENT_TRAIN_SQL},
 l AS (UNPIVOT (SELECT y_target, {_UNPIVOT_FEATURES} FROM cur) ON {_UNPIVOT_FEATURES} INTO NAME feature VALUE x),
-p AS (SELECT feature, x, y_target AS y FROM l WHERE x IS NOT NULL AND isfinite(x) AND y_target IS NOT NULL AND isfinite(y_target)),
-r AS (SELECT feature, x, y, rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - rank() OVER (PARTITION BY feature ORDER BY x)) / 2.0 AS rx,
+p0 AS (SELECT feature, x, y_target AS y FROM l WHERE x IS NOT NULL AND isfinite(x) AND y_target IS NOT NULL AND isfinite(y_target)),
+p AS (SELECT *, x - min(x) OVER (PARTITION BY feature) AS xc FROM p0),
+r AS (SELECT feature, x, xc, y, rank() OVER (PARTITION BY feature ORDER BY x) + (count(*) OVER (PARTITION BY feature ORDER BY x RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - rank() OVER (PARTITION BY feature ORDER BY x)) / 2.0 AS rx,
              rank() OVER (PARTITION BY feature ORDER BY y) + (count(*) OVER (PARTITION BY feature ORDER BY y RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - rank() OVER (PARTITION BY feature ORDER BY y)) / 2.0 AS ry FROM p),
 c AS (SELECT feature,
-        CASE WHEN count(*) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN abs(regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))) END AS pearson,
+        CASE WHEN count(*) >= 2 AND regr_sxx(y, xc) > 0 AND regr_syy(y, xc) > 0 THEN abs(regr_sxy(y, xc) / sqrt(regr_sxx(y, xc) * regr_syy(y, xc))) END AS pearson,
         CASE WHEN count(*) >= 2 AND regr_sxx(ry, rx) > 0 AND regr_syy(ry, rx) > 0 THEN abs(regr_sxy(ry, rx) / sqrt(regr_sxx(ry, rx) * regr_syy(ry, rx))) END AS spearman
       FROM r GROUP BY feature)
 SELECT feature, pearson, spearman, spearman - pearson AS gap FROM c
@@ -479,13 +494,14 @@ a AS (UNPIVOT (SELECT {_UNPIVOT_FEATURES}, feature_a::DOUBLE AS feature_a, featu
       ON {_UNPIVOT_FEATURES}, feature_a, feature_ch INTO NAME feature VALUE x),
 b AS (UNPIVOT (SELECT {_UNPIVOT_FEATURES}, feature_a::DOUBLE AS feature_a, feature_ch::DOUBLE AS feature_ch FROM tst)
       ON {_UNPIVOT_FEATURES}, feature_a, feature_ch INTO NAME feature VALUE x),
-ta AS (SELECT feature, avg(x) AS train_mean, stddev_samp(x) AS sd FROM a WHERE isfinite(x) GROUP BY feature),
-tb AS (SELECT feature, avg(x) AS test_mean FROM b WHERE isfinite(x) GROUP BY feature)
-SELECT ta.feature, train_mean, test_mean, abs(train_mean - test_mean) / (coalesce(sd, 0) + 1e-10) AS shift,
-       CASE WHEN abs(train_mean - test_mean) / (coalesce(sd, 0) + 1e-10) IS NULL THEN NULL
-            WHEN abs(train_mean - test_mean) / (coalesce(sd, 0) + 1e-10) > 1.0 THEN 'large'
-            WHEN abs(train_mean - test_mean) / (coalesce(sd, 0) + 1e-10) > 0.5 THEN 'moderate' ELSE 'none' END AS flag
-FROM ta FULL JOIN tb USING (feature)
+lv AS (SELECT feature, min(x) AS lv FROM a WHERE isfinite(x) GROUP BY feature),
+ta AS (SELECT feature, avg(x - lv) AS mc, stddev_samp(x - lv) AS sd FROM a JOIN lv USING (feature) WHERE isfinite(x) GROUP BY feature),
+tb AS (SELECT feature, avg(x - coalesce(lv, 0)) AS mc, any_value(coalesce(lv, 0)) AS lv FROM b LEFT JOIN lv USING (feature) WHERE isfinite(x) GROUP BY feature),
+d AS (SELECT feature, ta.mc + lv.lv AS train_mean, tb.mc + tb.lv AS test_mean, abs(ta.mc - tb.mc) / (coalesce(sd, 0) + 1e-10) AS shift
+      FROM ta FULL JOIN tb USING (feature) LEFT JOIN lv USING (feature))
+SELECT feature, train_mean, test_mean, shift,
+       CASE WHEN shift IS NULL THEN NULL WHEN shift > 1.0 THEN 'large' WHEN shift > 0.5 THEN 'moderate' ELSE 'none' END AS flag
+FROM d
 """
 
 CATEGORY_OVERLAP_SQL = f"""

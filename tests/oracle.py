@@ -40,23 +40,8 @@ def _close(a, b, rel=1e-7, abs_=1e-9):
     return a == b
 
 
-def ill_conditioned_features(data_dir: str, ratio: float = 1e-8) -> set[str]:
-    """Train columns whose spread is below `ratio` times their level: sums of
-    moments keep only a few significant digits of their correlations."""
-    cols, rows = duck(data_dir, "SELECT * FROM panel_train LIMIT 0")
-    num = [c for c in cols if c.startswith("feature_")]
-    parts = " UNION ALL ".join(
-        f"SELECT '{c}' AS f, stddev_samp(CASE WHEN isfinite({c}) THEN {c} END) AS sd, "
-        f"avg(CASE WHEN isfinite({c}) THEN abs({c}) END) AS lvl FROM panel_train"
-        for c in num
-    )
-    _, res = duck(data_dir, f"SELECT f FROM ({parts}) WHERE sd < {ratio} * lvl")
-    return {r[0] for r in res}
-
-
-def assert_same(df, data_dir: str, sql: str, key: list[str], rel=1e-7, abs_=1e-9, loose: dict | None = None):
-    """Same rows by `key`, values equal within tolerance; rows whose key is in
-    `loose` (key tuple -> relative tolerance) are compared with that tolerance."""
+def assert_same(df, data_dir: str, sql: str, key: list[str], rel=1e-7, abs_=1e-9):
+    """Same rows by `key`, values equal within tolerance."""
     got_rows = [r.asDict() for r in df.collect()]
     cols, rows = duck(data_dir, sql)
     exp_rows = [dict(zip(cols, r)) for r in rows]
@@ -68,15 +53,13 @@ def assert_same(df, data_dir: str, sql: str, key: list[str], rel=1e-7, abs_=1e-9
     got = {k(r): r for r in got_rows}
     exp = {k(r): r for r in exp_rows}
     assert got.keys() == exp.keys()
-    loose = {k(dict(zip(key, kv))): tol for kv, tol in (loose or {}).items()}
     bad = []
     for kk, e in exp.items():
         g = got[kk]
-        r = loose.get(kk, rel)
         for c in cols:
             gv, ev = g[c], e[c]
             if isinstance(ev, (int, float)) and not isinstance(ev, bool) and gv is not None and ev is not None:
                 gv, ev = float(gv), float(ev)
-            if not _close(gv, ev, r, abs_):
+            if not _close(gv, ev, rel, abs_):
                 bad.append((kk, c, gv, ev))
     assert not bad, bad[:10]
