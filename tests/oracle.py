@@ -1,5 +1,6 @@
 """Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -28,7 +29,14 @@ def _norm(v):
     return v
 
 
+def _naive_utc(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return v
+
+
 def _close(a, b, rel=1e-7, abs_=1e-9):
+    a, b = _naive_utc(a), _naive_utc(b)
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is None and b is None
