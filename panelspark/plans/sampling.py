@@ -37,17 +37,31 @@ def hash_unit(seed: int, *cols: str | F.Column) -> F.Column:
 def sample_entities(spark: SparkSession, data_dir: str, n: int = 50, seed: int = SEED) -> DataFrame:
     """Every current row of min(n, number of entities) entities chosen by a seeded draw."""
     cur = current_train(spark, data_dir)
+    order = [spec.ID, *spec.ENTITY] + [c for c in cur.columns if c not in (spec.ID, *spec.ENTITY)]
     ents = cur.select(*spec.ENTITY).distinct().withColumn("_u", hash_unit(seed, *spec.ENTITY))
-    # the draw itself is the limit: n entities, broadcast back (n is a small parameter)
-    chosen = ents.orderBy("_u", *spec.ENTITY).limit(n).drop("_u")
-    return cur.join(F.broadcast(chosen), spec.ENTITY, "left_semi").select(spec.ID, *spec.ENTITY, *[c for c in cur.columns if c not in (spec.ID, *spec.ENTITY)])
+    total = ents.count()
+    if n >= total:
+        return cur.select(*order)
+    # keep keys below a cut that leaves about 2n candidates (never fewer than n in practice), then take the n
+    # smallest exactly; what is broadcast back is bounded by the parameter n, not by the data
+    cut = _cut(n, total)
+    pre = ents.where(F.col("_u") < F.lit(cut))
+    if pre.count() < n:
+        pre = ents
+    chosen = pre.orderBy("_u", *spec.ENTITY).limit(n).drop("_u")
+    return cur.join(F.broadcast(chosen), spec.ENTITY, "left_semi").select(*order)
+
+
+def _cut(k: int, n: int) -> float:
+    """A hash-key threshold below which about 2k + 6 sqrt(k) of n uniform keys fall."""
+    return min(1.0, (2.0 * k + 6.0 * math.sqrt(k) + 10.0) / n)
 
 
 def column_samples(cur: DataFrame, columns: list[str], size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """(feature, x): per column, `size` finite values (all when fewer) with the smallest hash keys."""
     lg = long(cur, [spec.ID], columns).where(is_finite("x")).withColumn("_u", hash_unit(seed, spec.ID, "feature"))
     counts = {r["feature"]: r["n"] for r in lg.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    cut = {f: min(1.0, 2.0 * size / n + 1e-9) if n > size else 1.0 for f, n in counts.items()}
+    cut = {f: _cut(size, n) if n > size else 1.0 for f, n in counts.items()}
     lookup = F.create_map(*[v for f, c in cut.items() for v in (F.lit(f), F.lit(c))])
     pre = lg.where(F.col("_u") < F.element_at(lookup, F.col("feature")))
     w = Window.partitionBy("feature").orderBy("_u", spec.ID)
