@@ -113,11 +113,34 @@ class CurrentTable:
     def merge(self, name: str, rows: DataFrame) -> None:
         """Merge one batch of delivered rows in one write: valid rows (NaN as NULL) go in,
         invalid ones to the batch's quarantine with their reason."""
-        tagged = nan_as_null(rows).withColumn("reason", invalid_reason(rows))
-        tagged = tagged.withColumn("state", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
-        tagged.write.mode("overwrite").partitionBy("state").parquet(f"{self.root}/batches/batch={name}")
-        entry = json.dumps({"batch": name})
-        self.spark.createDataFrame([(entry,)], "c string").coalesce(1).write.mode("append").text(f"{self.root}/_commits")
+        _tag(rows).write.mode("overwrite").partitionBy("state").parquet(f"{self.root}/batches/batch={name}")
+        self._commit([name])
+
+    def merge_days(self, raw: DataFrame, days: list[str]) -> None:
+        """Merge several arrival days in one write, each day a batch of its own.
+
+        Dynamic partition overwrite replaces exactly the written days, so a
+        rerun replaces them and a write cut off before its commit is ignored
+        on read and redone on resume.
+        """
+        if not days:
+            return
+        lo, hi = F.to_timestamp(F.lit(min(days))), F.to_timestamp(F.lit(max(days))) + F.expr("INTERVAL 1 DAY")
+        ts = F.col(spec.INGESTED)
+        rows = raw.where((ts >= lo) & (ts < hi))
+        rows = rows.where(F.to_date(ts).cast("string").isin(days))
+        tagged = _tag(rows).withColumn("batch", F.to_date(ts).cast("string"))
+        (
+            tagged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch", "state")
+            .parquet(f"{self.root}/batches")
+        )
+        self._commit(days)
+
+    def _commit(self, names: list[str]) -> None:
+        entries = [(json.dumps({"batch": n}),) for n in names]
+        self.spark.createDataFrame(entries, "c string").coalesce(1).write.mode("append").text(f"{self.root}/_commits")
 
     def _batches(self) -> DataFrame:
         """Rows of committed batches only; a batch cut off before its commit is never read."""
@@ -142,25 +165,37 @@ class CurrentTable:
 
 
 def upsert_train_deliveries(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, days: list[str] | None = None, table_root: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    days: list[str] | None = None,
+    table_root: str | None = None,
+    days_per_write: int = 31,
 ) -> DataFrame:
     """Merge train deliveries day by day into a stored current table; reruns and resumes change nothing.
 
     `days` gives the merge order (any order gives the same table); with
     `table_root` an existing table is resumed: batches already committed
-    are skipped, and a batch merged again simply replaces itself.
+    are skipped, and a batch merged again simply replaces itself.  Pending
+    days are merged `days_per_write` at a time, one write and one commit
+    each, which bounds the files a task writes and the work a stop can lose.
     """
     raw = read_table(spark, data_dir, "panel_train")
     root = table_root or job_dir(spark, "upsert_train_deliveries", out_dir)
     table = CurrentTable(spark, root)
     done = table.committed()
-    for day in days or delivery_days(raw):
-        if day in done:
-            continue
-        table.merge(day, day_batch(raw, day))
+    pending = [d for d in (days or delivery_days(raw)) if d not in done]
+    for i in range(0, len(pending), days_per_write):
+        table.merge_days(raw, pending[i : i + days_per_write])
     return table.compact("final")
 
 
+def _tag(rows: DataFrame) -> DataFrame:
+    """Delivered rows with NaN as NULL, the reason a row is invalid, and its state (valid or quarantine)."""
+    tagged = nan_as_null(rows).withColumn("reason", invalid_reason(rows))
+    return tagged.withColumn("state", F.when(F.col("reason").isNull(), "valid").otherwise("quarantine"))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 
