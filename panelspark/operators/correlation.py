@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark.functions.stats import finite_or_null
+from panelspark.session import ship_package
 
 
 def _partial_schema(group_cols: list[tuple[str, T.DataType]]) -> T.StructType:
@@ -71,6 +72,7 @@ def pairwise_moments(df: DataFrame, features: list[str], group_cols: list[str] |
                 out.insert(0, name, val)
             yield out[[*group_cols, "i", "j", "n", "sx", "sy", "sxx", "syy", "sxy"]]
 
+    ship_package(sel.sparkSession)
     parts = sel.mapInPandas(partial, _partial_schema(gtypes))
     return parts.groupBy(*group_cols, "i", "j").agg(
         *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]

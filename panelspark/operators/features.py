@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from panelspark import spec
 from panelspark.operators.ranking import pct_rank_in_groups, positions_in_order
+from panelspark.session import ship_package
 
 EPS7 = 1e-7
 EPS8 = 1e-8
@@ -219,6 +220,7 @@ def ewm_frame(df: DataFrame, features: list[str], span: float = 5.0, keys: list[
             res[f + suffix] = outv
         return res
 
+    ship_package(sel.sparkSession)
     return sel.groupBy(*keys).applyInPandas(run, out_schema)
 
 

@@ -14,7 +14,7 @@ from panelspark import spec
 from panelspark.functions.stats import clip, finite_or_zero, skill_from_sums
 from panelspark.operators.ranking import quantile_columns
 from panelspark.operators.validation import skill_table, spearman_per_step_pct, weighted_rmse
-from panelspark.session import job_dir
+from panelspark.session import job_dir, ship_package
 from panelspark.sources.panel import CURRENT_TRAIN_SQL, TEST_SQL, current_train, model_scores, sql_is_nan, test_panel
 
 
@@ -211,6 +211,7 @@ def neutralize(df: DataFrame, features: list[str], pred: str = "prediction", by:
             res["_ok"] = ok
             yield res
 
+    ship_package(stats.sparkSession)
     coefs = stats.mapInPandas(solve, schema)
     j = filled.join(coefs, by, "left")
     proj = sum(F.col(f"_b{i}") * xs[i] for i in range(k)) if k else F.lit(0.0)

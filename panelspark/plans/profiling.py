@@ -20,6 +20,7 @@ from panelspark.functions.stats import bias_corrected_kurt, bias_corrected_skew,
 from panelspark.operators.ranking import bucketed_cumulative, exact_quantiles, quantile_columns
 from panelspark.operators.reshape import long, long_text
 from panelspark.sources.panel import CURRENT_TRAIN_SQL, current_train, nan_as_null, read_table
+from panelspark.session import ship_package
 
 
 def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -304,6 +305,7 @@ def normal_probplot(spark: SparkSession, data_dir: str) -> DataFrame:
     m = F.when(F.col("rank") == n, F.lit(last)).when(F.col("rank") == 1, F.lit(1.0 - last)).otherwise(
         (F.col("rank") - 0.3175) / (n + 0.365)
     )
+    ship_package(spark)
     pts = ranks.select(F.col("rank").cast("long").alias("rank"), normal_ppf_udf(m).alias("theoretical"), F.col("x").alias("sample"))
     fit = pts.agg(
         F.regr_slope("sample", "theoretical").alias("slope"),

@@ -23,6 +23,7 @@ from panelspark.functions.distributions import normal_cdf, normal_ppf
 from panelspark.functions.stats import is_finite
 from panelspark.operators.reshape import long
 from panelspark.sources.panel import current_train
+from panelspark.session import ship_package
 
 SAMPLE_SIZE = 5000
 SEED = 42
@@ -106,6 +107,7 @@ def normality_anderson(spark: SparkSession, data_dir: str, size: int = SAMPLE_SI
     cols = spec.double_features(cur) + [spec.TARGET]
     crit_cols = ", ".join(f"critical_{str(lvl).replace('.', '_')} double" for lvl in AD_LEVELS)
     schema = f"feature string, n long, statistic double, {crit_cols}, reject_at_5 boolean"
+    ship_package(spark)
     return column_samples(cur, cols, size, seed).groupBy("feature").applyInPandas(_anderson_groups, schema)
 
 
@@ -175,4 +177,5 @@ def normality_shapiro(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZ
     cur = current_train(spark, data_dir)
     cols = spec.double_features(cur) + [spec.TARGET]
     schema = "feature string, n long, w double, p_value double, reject boolean"
+    ship_package(spark)
     return column_samples(cur, cols, size, seed).groupBy("feature").applyInPandas(_shapiro_groups, schema)

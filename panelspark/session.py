@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +58,37 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh output folder for one run of a job, under `out_dir` or the checkpoint folder."""
     base = (out_dir or f"{checkpoint_dir(spark)}/panelspark").rstrip("/")
     return f"{base}/{job}/{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    A few operators run pandas code inside Arrow-batched tasks, and their
+    functions live in this package.  Clusters normally install it on every
+    executor (a wheel, or `--py-files`).  When the checkpoint folder is a
+    plain file system path, as in a local session, the package folder is also
+    zipped there once per application and added with `addPyFile`, which puts
+    it on every worker's path whatever folder the workers start in.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = checkpoint_dir(spark)
+    local = base[len("file:") :] if base.startswith("file:") else base
+    if "://" in local or not os.path.isdir(pkg) or not os.path.isdir(local):
+        return
+    target = os.path.join(local, "_pyfiles", f"panelspark-{uuid.uuid4().hex[:12]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(pkg)))
+    sc.addPyFile(target)

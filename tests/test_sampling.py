@@ -80,3 +80,19 @@ def test_normality_reports_cover_every_double_feature_and_the_target(spark, sf00
     for r in sw.values():
         assert r["n"] <= 5000
         assert r["w"] is None or math.isnan(r["w"]) or 0 < r["w"] <= 1
+
+
+def test_package_is_shipped_to_python_workers_once(spark):
+    import os
+    import zipfile
+
+    from panelspark.session import _SHIPPED, checkpoint_dir, ship_package
+
+    ship_package(spark)
+    ship_package(spark)
+    assert spark.sparkContext.applicationId in _SHIPPED
+    base = checkpoint_dir(spark).removeprefix("file:")
+    zips = [f for f in os.listdir(os.path.join(base, "_pyfiles")) if f.endswith(".zip")]
+    assert len(zips) == 1
+    with zipfile.ZipFile(os.path.join(base, "_pyfiles", zips[0])) as z:
+        assert "panelspark/session.py" in z.namelist()
