@@ -149,7 +149,8 @@ def fold_table(spark: SparkSession, steps: DataFrame, folds: list[Fold]) -> Data
     st = steps.select(F.col("pos").cast("int").alias("pos"), F.col(spec.TS).cast("int").alias("ts"))
     out = fdf
     for p, name in (("p_tlo", "train_lo"), ("p_thi", "train_hi"), ("p_vlo", "val_lo"), ("p_vhi", "val_hi")):
-        out = out.join(F.broadcast(st.withColumnsRenamed({"pos": p, "ts": name})), p, "left")
+        # the fold side (one row per fold) is the one sent to every task, not the step table
+        out = st.withColumnsRenamed({"pos": p, "ts": name}).join(F.broadcast(out), p, "right")
     return out.select("fold", "train_lo", "train_hi", "val_lo", "val_hi")
 
 

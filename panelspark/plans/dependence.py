@@ -20,6 +20,7 @@ from panelspark.operators.correlation import pairwise_corr, pairwise_moments
 from panelspark.operators.ranking import bucketed_cumulative_multi, rank_in_groups, spearman
 from panelspark.operators.reshape import long
 from panelspark.sources.panel import CURRENT_TRAIN_SQL, TEST_SQL, current_train, holdout_threshold, steps_table, test_panel, typical_levels
+from panelspark.operators.joins import bounded_broadcast
 
 
 def _target_pairs(cur: DataFrame, keys: list[str] | None = None, features: list[str] | None = None, levels: dict[str, float] | None = None) -> DataFrame:
@@ -173,7 +174,7 @@ def period_correlation_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_train(spark, data_dir)
     steps = steps_table(cur)
     n = steps.count()
-    tagged = cur.join(F.broadcast(steps), spec.TS).withColumn("period", F.when(F.col("pos") < n // 2, "early").otherwise("late"))
+    tagged = cur.join(bounded_broadcast(steps, n), spec.TS).withColumn("period", F.when(F.col("pos") < n // 2, "early").otherwise("late"))
     feats = sorted(spec.double_features(cur))
     pc = pairwise_corr(tagged, feats, ["period"])
     wide = pc.groupBy("feature_1", "feature_2").agg(
@@ -199,7 +200,9 @@ def rolling_corr_frobenius(spark: SparkSession, data_dir: str, window: int = 100
     win = spark.createDataFrame([(i, s) for i, s in enumerate(starts)], "win int, start int")
     tagged_steps = steps.join(F.broadcast(win), (F.col("pos") >= F.col("start")) & (F.col("pos") < F.col("start") + window))
     labels = steps.join(F.broadcast(win), F.col("pos") == F.col("start") + stride).select("win", F.col(spec.TS).cast("int").alias("label"))
-    tagged = cur.join(F.broadcast(tagged_steps.select(spec.TS, "win")), spec.TS)
+    # one row per (step, window): about window/stride rows per step, bounded by the time span
+    tagged_rows = sum(min(window, n - s) for s in starts)
+    tagged = cur.join(bounded_broadcast(tagged_steps.select(spec.TS, "win"), tagged_rows), spec.TS)
     pc = pairwise_corr(tagged, feats, ["win"])
     k = len(feats)
     norm = pc.groupBy("win").agg(F.sqrt(F.lit(float(k)) + 2.0 * F.sum(F.coalesce(F.col("corr") ** 2, F.lit(0.0)))).alias("norm"))
