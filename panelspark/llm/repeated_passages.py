@@ -8,7 +8,7 @@ when some window over it has already started earlier in the corpus.
    sketches are merged by range.  A counter is never below the true count, so
    a window whose counter is one occurs once.
 2. The repeated counters are marked in a bitmap of bounded size, which every
-   task reads.  A second pass groups exactly, by a 128-bit hash of their words,
+   task reads.  A second pass groups exactly, by a 96-bit hash of their words,
    only the windows marked there.  Within a task only the earliest of equal
    windows travels, so a passage shared by a third of all documents reaches the
    shuffle a few times per task.
@@ -183,7 +183,7 @@ def repeated_windows(df: DataFrame, key: str, text: str, size: int) -> DataFrame
             known = np.zeros(len(order), bool)
             known[order] = (rank[order] != rank[head]) | (version[order] != version[head]) | (start[order] != start[head])
             return pa.record_batch(
-                {"a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64)), "key": keys, "version": versions, "start": pa.array(start, pa.int32()), "known": pa.array(known)}
+                {"a": pa.array(a.view(np.int64)), "b": pa.array(b.astype(np.uint32).view(np.int32)), "key": keys, "version": versions, "start": pa.array(start, pa.int32()), "known": pa.array(known)}
             )
 
         held, n = [], 0
@@ -194,7 +194,7 @@ def repeated_windows(df: DataFrame, key: str, text: str, size: int) -> DataFrame
                 cell = a >> shift
                 hit = np.flatnonzero(bitmap[cell >> np.uint64(3)] & (np.uint8(128) >> (cell & np.uint64(7)).astype(np.uint8)))
                 if len(hit):
-                    b = doc_windows(texts[first:last], size, 1)[0]
+                    b = doc_windows(texts[first:last], size, 1)[0] >> np.uint64(32)
                     at = pa.array(first + doc[hit])
                     held.append((a[hit], b[hit], batch.column(0).take(at), batch.column(2).take(at), start[hit]))
                     n += len(hit)
@@ -207,7 +207,7 @@ def repeated_windows(df: DataFrame, key: str, text: str, size: int) -> DataFrame
     earliest = Window.partitionBy("a", "b", "known").orderBy("key", "version", "start")
     return (
         df.select(F.col(key).alias("key"), F.col(text).alias("text"), version(text).alias("version"))
-        .mapInArrow(candidates, f"a long, b long, key {kind}, version long, start int, known boolean")
+        .mapInArrow(candidates, f"a long, b int, key {kind}, version long, start int, known boolean")
         # What is known to repeat only passes through; dealing it out by its place keeps hot passages apart.
         .withColumn("a", F.when(F.col("known"), F.xxhash64("key", "start")).otherwise(F.col("a")))
         .withColumn("rank", F.rank().over(earliest))
