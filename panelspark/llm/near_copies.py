@@ -16,8 +16,9 @@ Groups of near copies can be large, and listing their pairs would take the
 square of their size.  Documents with equal sets are one node.  First every node
 is compared only with the most connected node of each segment it shares, which
 joins most of a group.  After that only pairs in different components are
-looked at, and a parity sketch, which never overstates a difference, rules out
-nearly all of them within the join.
+looked at.  Sketches that never overstate a difference rule out nearly all of
+these: the parity of the elements in each of 512 cells within the join, and then
+their number in each cell, which also tells long texts apart.
 """
 
 from __future__ import annotations
@@ -43,7 +44,11 @@ BANDS = [1]
 while BANDS[-1] < 1 << 40:
     BANDS.append(max(BANDS[-1] + 1, math.ceil(BANDS[-1] * BAND_RATIO)))
 
+# What comparing two sets' sketches costs, against one index row.
+PAIR_COST = 0.02
+
 PARITY_WORDS = 8
+CELLS = 64 * PARITY_WORDS
 PARITY = [f"p{i}" for i in range(PARITY_WORDS)]
 BYTES_AT_ONCE = 1 << 22
 
@@ -87,7 +92,7 @@ def allocate(band: int, n_sets: int, percent: int) -> tuple[int, int]:
     def cost(doubled: int) -> float:
         segments = needed - doubled
         each = BANDS[band] / segments
-        return n_sets * (segments + doubled * each) + n_sets**2 / 2 * segments * math.exp(-2 * each) * (1 + each)
+        return n_sets * (segments + doubled * each) + PAIR_COST * n_sets**2 / 2 * segments * math.exp(-2 * each) * (1 + each)
 
     doubled = min(range(needed // 2 + 1), key=cost)
     return needed - doubled, doubled
@@ -114,21 +119,25 @@ def index_entries(shingles: np.ndarray, percent: int, plan: dict[int, tuple[int,
 
 
 def described(df: DataFrame, size: int) -> DataFrame:
-    """(key, n_shingles, node, parity sketch) for rows (key, text); node is NULL for texts without words."""
+    """(key, n_shingles, node, cells, parity) for rows (key, text); node is NULL for texts without words.
+
+    `cells` has the number of shingles in each cell, up to 255, as bytes.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, parity = [], [], np.zeros((batch.num_rows, PARITY_WORDS), np.int64)
+            nodes, sizes, cells, parity = [], [], [], np.zeros((batch.num_rows, PARITY_WORDS), np.int64)
             for i, shingles in enumerate(shingle_sets(batch.column(1).to_pylist(), size)):
                 nodes.append(node_of(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
-                odd = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-                parity[i] = np.packbits(odd.astype(np.uint8)).view(np.int64)
-            columns = {"key": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64())}
+                counts = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=CELLS)
+                cells.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
+                parity[i] = np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+            columns = {"key": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "node": pa.array(nodes, pa.int64()), "cells": pa.array(cells, pa.binary())}
             yield pa.record_batch(columns | {p: pa.array(parity[:, i]) for i, p in enumerate(PARITY)})
 
     kind = df.schema["key"].dataType.simpleString()
-    return df.select("key", "text").mapInArrow(describe, f"key {kind}, n_shingles long, node long, " + ", ".join(f"{p} long" for p in PARITY))
+    return df.select("key", "text").mapInArrow(describe, f"key {kind}, n_shingles long, node long, cells binary, " + ", ".join(f"{p} long" for p in PARITY))
 
 
 def shared_segments(df: DataFrame, size: int, percent: int, plan: dict[int, tuple[int, int]]) -> DataFrame:
@@ -163,6 +172,15 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 def linked(pairs: DataFrame, df: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the node pairs (a, b) whose sets reach the threshold, by comparing the sets themselves."""
+
+    def close(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, CELLS).astype(np.int16) for c in ("cells_a", "cells_b"))
+            yield batch.loc[np.abs(x - y).sum(axis=1) * (100 + percent) <= batch["total"].to_numpy() * (100 - percent), ["a", "b"]]
+
+    a, b = (nodes.select(F.col("node").alias(c), F.col("cells").alias(f"cells_{c}"), F.col("n_shingles").alias(f"n_{c}")) for c in "ab")
+    counted = pairs.join(a, "a").join(b, "b").select("a", "b", "cells_a", "cells_b", (F.col("n_a") + F.col("n_b")).alias("total"))
+    pairs = stored(counted.mapInPandas(close, "a long, b long"), "close")
     needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     needed = bounded_broadcast(stored(needed.join(nodes, "node").select("node", "key"), "compared"))
     texts = df.join(needed, df["key"].eqNullSafe(needed["key"])).select("node", "text")
@@ -198,9 +216,10 @@ def near_copies(df: DataFrame, key: str = "doc_id", text: str = "text", words: i
     """
     ship_package(df.sparkSession)
     df = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    docs = stored(described(df, words), "documents")
+    described_docs = stored(described(df, words), "documents")
+    docs = described_docs.select("key", "n_shingles", "node")
     nodes = stored(
-        docs.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ["n_shingles", *PARITY])), "nodes"
+        described_docs.where("node is not null").groupBy("node").agg(F.min("key").alias("key"), *(F.first(c).alias(c) for c in ["n_shingles", "cells", *PARITY])), "nodes"
     )
     band = F.lit(-1) + sum((F.col("n_shingles") >= first).cast("int") for first in BANDS[:64])
     plan = {r.band: allocate(r.band, r["count"], percent) for r in nodes.groupBy(band.alias("band")).count().collect()}
