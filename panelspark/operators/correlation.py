@@ -90,9 +90,9 @@ def pairwise_corr(df: DataFrame, features: list[str], group_cols: list[str] | No
     mom = pairwise_moments(df, features, group_cols)
     names = F.array(*[F.lit(f) for f in features])
     n = F.col("n")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
+    cov = F.col("sxy") - F.try_divide(F.col("sx") * F.col("sy"), n)
+    vx = F.col("sxx") - F.try_divide(F.col("sx") * F.col("sx"), n)
+    vy = F.col("syy") - F.try_divide(F.col("sy") * F.col("sy"), n)
     ok = (n >= 2) & (vx > 1e-12 * F.col("sxx")) & (vy > 1e-12 * F.col("syy")) & (vx > 0) & (vy > 0)
     r = F.when(ok, cov / F.sqrt(vx * vy))
     r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)

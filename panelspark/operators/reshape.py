@@ -25,3 +25,8 @@ def explode_structs(df: DataFrame, keys: list[str], per_name: dict[str, dict[str
         *[F.struct(F.lit(n).alias(name), *[cols[f].alias(f) for f in fields]) for n, cols in per_name.items()]
     )
     return df.select(*keys, F.inline(arr))
+
+
+def every_name(df: DataFrame, name: str, names: list[str]) -> DataFrame:
+    """`df` with one row for each of `names`, NULL in the other columns where it had none."""
+    return df.sparkSession.createDataFrame([(n,) for n in names], f"{name} string").join(df, name, "left")

@@ -9,16 +9,17 @@ one task, and only feature-sized results reach the Spark driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelspark import spec
 from panelspark.functions.stats import centred, finite_or_null, is_finite, kolmogorov_q, level_of, safe_corr
 from panelspark.operators.correlation import pairwise_corr, pairwise_moments
 from panelspark.operators.ranking import bucketed_cumulative_multi, rank_in_groups, spearman
-from panelspark.operators.reshape import long
+from panelspark.operators.reshape import every_name, long
 from panelspark.sources.panel import CURRENT_TRAIN_SQL, TEST_SQL, current_train, holdout_threshold, steps_table, test_panel, typical_levels
 from panelspark.operators.joins import bounded_broadcast
 
@@ -35,9 +36,10 @@ def _target_pairs(cur: DataFrame, keys: list[str] | None = None, features: list[
 
 
 def target_correlations(cur: DataFrame, levels: dict[str, float] | None = None) -> DataFrame:
-    """(feature, n, corr): Pearson of each DOUBLE feature with the target over complete finite pairs."""
+    """(feature, n, corr): Pearson of each DOUBLE feature with the target over complete finite pairs, NULL without any."""
     pairs = _target_pairs(cur, levels=levels)
-    return pairs.groupBy("feature").agg(F.count(F.lit(1)).cast("long").alias("n"), safe_corr("y", "xc").alias("corr"))
+    found = pairs.groupBy("feature").agg(F.count(F.lit(1)).cast("long").alias("n"), safe_corr("y", "xc").alias("corr"))
+    return every_name(found, "feature", spec.double_features(cur)).withColumn("n", F.coalesce("n", F.lit(0)))
 
 
 def target_correlation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,7 @@ def pearson_vs_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = _target_pairs(cur, levels=typical_levels(spark, data_dir, spec.double_features(cur)))
     p = pairs.groupBy("feature").agg(safe_corr("y", "xc").alias("_p"))
     s = spearman(pairs, ["feature"], "x", "y")
-    return p.join(s, "feature", "full").select(
+    return every_name(p.join(s, "feature", "full"), "feature", spec.double_features(cur)).select(
         "feature", F.abs("_p").alias("pearson"), F.abs("rho").alias("spearman"), (F.abs("rho") - F.abs("_p")).alias("gap")
     )
 
@@ -90,7 +92,7 @@ def mean_shift_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     te = long(tst, [], [f for f in feats if f in tst.columns]).where(is_finite("x")).withColumn("xc", centred("x", "feature", lv)).groupBy("feature").agg(
         F.avg("xc").alias("_mc_te")
     )
-    j = tr.join(te, "feature", "full").withColumns(
+    j = every_name(tr.join(te, "feature", "full"), "feature", feats).withColumns(
         {"train_mean": F.col("_mc_tr") + level_of("feature", lv), "test_mean": F.col("_mc_te") + level_of("feature", lv)}
     )
     shift = F.abs(F.col("_mc_tr") - F.col("_mc_te")) / (F.coalesce(F.col("_std"), F.lit(0.0)) + 1e-10)
@@ -113,16 +115,14 @@ def ks_drift(spark: SparkSession, data_dir: str, alpha: float = 0.001) -> DataFr
     counts = a.unionByName(b).groupBy("feature", "x").agg(F.sum("c1").alias("c1"), F.sum("c2").alias("c2"))
     cum, tot = bucketed_cumulative_multi(counts, ["feature"], "x", ["c1", "c2"])
     gap = cum.join(tot, "feature").select(
-        "feature", F.abs(F.col("_cum_c1") / F.col("_tot_c1") - F.col("_cum_c2") / F.col("_tot_c2")).alias("g"), "_tot_c1", "_tot_c2"
+        "feature", F.abs(F.try_divide("_cum_c1", "_tot_c1") - F.try_divide("_cum_c2", "_tot_c2")).alias("g"), "_tot_c1", "_tot_c2"
     )
     d = gap.groupBy("feature").agg(F.max("g").alias("ks"), F.first("_tot_c1").alias("n"), F.first("_tot_c2").alias("m"))
     en = F.sqrt(F.col("n") * F.col("m") / (F.col("n") + F.col("m")))
-    p = kolmogorov_q((en + 0.12 + 0.11 / en) * F.col("ks"))
+    p = kolmogorov_q((en + 0.12 + F.try_divide(F.lit(0.11), en)) * F.col("ks"))
     empty = (F.col("n") == 0) | (F.col("m") == 0)
     out = d.select("feature", F.when(~empty, F.col("ks")).alias("ks"), F.when(~empty, p).alias("p_value"))
-    feats_df = spark.createDataFrame([(f,) for f in feats], "feature string")
-    out = feats_df.join(out, "feature", "left")
-    return out.withColumn("significant", F.col("p_value") < alpha)
+    return every_name(out, "feature", feats).withColumn("significant", F.col("p_value") < alpha)
 
 
 def category_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,6 +221,11 @@ def _corr_matrix(df: DataFrame, feats: list[str]) -> np.ndarray:
     return m
 
 
+def complete_rows(df: DataFrame, feats: list[str]) -> DataFrame:
+    """Rows in which every feature is finite."""
+    return df.where(reduce(Column.__and__, [is_finite(f) for f in feats], F.lit(True)))
+
+
 def feature_pca(spark: SparkSession, data_dir: str, max_components: int = 50, exclude: tuple[str, ...] = ("feature_u",)) -> DataFrame:
     """Principal components of standardised complete rows: variance shares and counts for 90% and 95%.
 
@@ -229,7 +234,7 @@ def feature_pca(spark: SparkSession, data_dir: str, max_components: int = 50, ex
     """
     cur = current_train(spark, data_dir)
     feats = [f for f in spec.double_features(cur) if f not in exclude]
-    complete = cur.where(F.expr(" AND ".join(f"({f} IS NOT NULL AND NOT isnan({f}) AND abs({f}) != double('inf'))" for f in feats)) if feats else F.lit(True))
+    complete = complete_rows(cur, feats)
     std = complete.agg(*[F.stddev_samp(f).alias(f) for f in feats]).first()
     keep = [f for f in feats if std[f] is not None and std[f] > 0]
     if not keep:
@@ -282,10 +287,19 @@ def ward_clusters(names: list[str], dist: np.ndarray, cut: float) -> list[int]:
 
 
 def feature_clusters_ward(spark: SparkSession, data_dir: str, cut: float = 0.7) -> DataFrame:
-    """Group features by Ward clustering on the distance 1 - |r| (complete rows), cut at `cut`."""
+    """Group features by Ward clustering on the distance 1 - |r|, cut at `cut`.
+
+    Correlations come from rows where every feature is finite.  A feature
+    without any finite value would leave no such row, so it stands alone.
+    """
     cur = current_train(spark, data_dir)
     feats = spec.double_features(cur)
-    corr = _corr_matrix(cur, feats)
+    filled = cur.agg(*[F.count(finite_or_null(f)).alias(f) for f in feats]).first()
+    used = [f for f in feats if filled[f]]
+    found = _corr_matrix(complete_rows(cur, used), used)
+    corr = np.eye(len(feats))
+    at = [feats.index(f) for f in used]
+    corr[np.ix_(at, at)] = found
     labels = ward_clusters(feats, 1.0 - np.abs(corr), cut)
     sizes = {lab: labels.count(lab) for lab in labels}
     rows = [(f, lab, sizes[lab]) for f, lab in zip(feats, labels)]
@@ -363,7 +377,7 @@ def target_mean_acf(spark: SparkSession, data_dir: str, lags_all: int = 100, lag
     )
     per = per.withColumn("den", F.sum(F.col("d") * F.col("d")).over(w))
     maxlag = F.when(F.col("scope") == "all", lags_all).otherwise(lags_horizon)
-    left = per.select("scope", "pos", "d", "n", "den", F.explode(F.sequence(F.lit(1), F.least(maxlag, F.col("n") - 1))).alias("lag"))
+    left = per.where("n > 1").select("scope", "pos", "d", "n", "den", F.explode(F.sequence(F.lit(1), F.least(maxlag, F.col("n") - 1))).alias("lag"))
     right = per.select("scope", F.col("pos").alias("pos2"), F.col("d").alias("d2"))
     pairs = left.join(right, (left["scope"] == right["scope"]) & (right["pos2"] == left["pos"] + left["lag"])).drop(right["scope"])
     acf = pairs.groupBy("scope", "lag").agg(

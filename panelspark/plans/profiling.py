@@ -141,8 +141,10 @@ def outlier_audit(spark: SparkSession, data_dir: str, z: float = 10.0) -> DataFr
 
 def describe_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles, max, bias-corrected skewness and excess kurtosis per numeric column."""
-    lg = _numeric_long(current_train(spark, data_dir)).where(is_finite("x"))
-    mom = lg.groupBy("column").agg(
+    every = _numeric_long(current_train(spark, data_dir))
+    lg = every.where(is_finite("x"))
+    # All rows are grouped, so that a column without any finite value keeps its row.
+    mom = every.withColumn("x", finite_or_null("x")).groupBy("column").agg(
         F.count("x").alias("count"),
         F.avg("x").alias("mean"),
         F.stddev_samp("x").alias("std"),

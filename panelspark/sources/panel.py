@@ -8,14 +8,12 @@ into NULL once, so every downstream aggregate can rely on NULL alone.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelspark import spec
-from panelspark.functions.stats import nan_to_null
+from panelspark.functions.stats import finite_or_null, nan_to_null
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -49,18 +47,16 @@ def latest_per_id(df: DataFrame, key: str = spec.ID, order: str = spec.INGESTED)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def typical_levels(spark: SparkSession, data_dir: str, columns: list[str], table: str = "panel_train", rows: int = 1000) -> dict[str, float]:
-    """A typical value per column: its first finite value among the first `rows` raw rows (0 if none).
+def typical_levels(spark: SparkSession, data_dir: str, columns: list[str], table: str = "panel_train") -> dict[str, float]:
+    """A typical value per column: one near the median of its finite values over all raw rows (0 if it has none).
 
     One-pass moment sums lose precision on a signal that barely moves around
     a large level; subtracting a nearby constant first keeps them exact, and
-    leaves correlations and spreads unchanged.  The read is a bounded limit.
+    leaves correlations and spreads unchanged.
     """
-    sample = read_table(spark, data_dir, table).select(*columns).limit(rows).collect()
-    out = {}
-    for c in columns:
-        out[c] = next((float(r[c]) for r in sample if r[c] is not None and math.isfinite(float(r[c]))), 0.0)
-    return out
+    raw = read_table(spark, data_dir, table)
+    found = raw.agg(*[F.percentile_approx(finite_or_null(F.col(c).cast("double")), 0.5, 100).alias(c) for c in columns]).first()
+    return {c: found[c] or 0.0 for c in columns}
 
 
 def current_rows(raw: DataFrame) -> DataFrame:
