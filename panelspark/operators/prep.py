@@ -50,11 +50,7 @@ class FittedState:
     @staticmethod
     def load(spark: SparkSession, path: str, names: list[str]) -> "FittedState":
         tables = {n: spark.read.parquet(f"{path}/{n}") for n in names}
-        try:
-            params = json.loads(spark.read.text(f"{path}/_params").first()[0])
-        except Exception:
-            params = {}
-        return FittedState(tables, params)
+        return FittedState(tables, json.loads(spark.read.text(f"{path}/_params").first()[0]))
 
 
 # ---------------------------------------------------------------- vocabularies

@@ -13,6 +13,8 @@ Within small groups (one cross-section, one series) a plain window is used.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -170,7 +172,10 @@ def exact_quantiles(df: DataFrame, by: list[str], value: str, probs: list[float]
         )
         looked.append(hit.select(*keys, "q", F.col(value).alias(side + "_v")))
     res = targets.join(looked[0], [*keys, "q"]).join(looked[1], [*keys, "q"])
-    v = F.when(F.col("_frac") == 0, F.col("_klo_v")).otherwise(
+    # Between an infinite and another value the difference below would be undefined.
+    open_end = (F.abs("_klo_v") == math.inf) | (F.abs("_khi_v") == math.inf)
+    weighted = F.col("_klo_v") * (1 - F.col("_frac")) + F.col("_khi_v") * F.col("_frac")
+    v = F.when(F.col("_frac") == 0, F.col("_klo_v")).when(open_end, weighted).otherwise(
         F.col("_klo_v") + (F.col("_khi_v") - F.col("_klo_v")) * F.col("_frac")
     )
     res = res.select(*keys, "q", "n", v.alias(value))

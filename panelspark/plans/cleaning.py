@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,7 +11,7 @@ from panelspark import spec
 from panelspark.operators import prep
 from panelspark.operators.reshape import long
 from panelspark.plans.features import apply_target_encodings, target_encoding_tables
-from panelspark.session import job_dir
+from panelspark.session import checkpoint_dir, job_dir
 from panelspark.sources.panel import CURRENT_TRAIN_SQL, TEST_SQL, current_train, holdout_threshold, test_panel
 
 
@@ -199,48 +200,65 @@ def apply_cleaning(df: DataFrame, state: prep.FittedState, train: bool) -> DataF
     return out
 
 
+STATE_TABLES = ["group_medians", "vocabulary", "target_state"]
+
+
+def last_train_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str | None:
+    """Folder of the latest finished train cleaning of `data_dir`, or None."""
+    base = (out_dir or f"{checkpoint_dir(spark)}/panelspark").rstrip("/")
+    try:
+        runs = spark.read.schema("data_dir string, finished timestamp, folder string").json(f"{base}/preprocess/*/finished")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    last = runs.where(F.col("data_dir") == data_dir).orderBy(F.desc("finished")).first()
+    return last and last["folder"]
+
+
 def preprocess_train(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Full train cleaning job: fit and save the state, clean the current train rows, write them."""
-    cur = current_train(spark, data_dir)
+    """Full train cleaning job: fit and save the state, clean the current train rows, write them.
+
+    The run is listed as finished only when all is written, so later jobs never read half a run.
+    """
     d = job_dir(spark, "preprocess", out_dir)
+    current_train(spark, data_dir).write.parquet(f"{d}/current")
+    cur = spark.read.parquet(f"{d}/current")
     state = fit_cleaning_state(cur).save(f"{d}/state")
-    clean = apply_cleaning(cur, state, train=True)
-    clean.write.mode("overwrite").partitionBy(spec.HORIZON).parquet(f"{d}/train_processed")
+    apply_cleaning(cur, state, train=True).write.partitionBy(spec.HORIZON).parquet(f"{d}/train_processed")
+    run = spark.createDataFrame([(data_dir, d)], "data_dir string, folder string").withColumn("finished", F.current_timestamp())
+    run.coalesce(1).write.json(f"{d}/finished")
     return spark.read.parquet(f"{d}/train_processed")
 
 
 def preprocess_test(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the saved train state to the test panel (same drops, flags, fills and codes; unseen codes -1)."""
-    cur, tst = _both(spark, data_dir)
-    d = job_dir(spark, "preprocess", out_dir)
-    state = fit_cleaning_state(cur).save(f"{d}/state")
-    clean = apply_cleaning(tst, state, train=False)
-    clean.write.mode("overwrite").partitionBy(spec.HORIZON).parquet(f"{d}/test_processed")
+    """Apply the saved train state to the test panel (same drops, flags, fills and codes; unseen codes -1).
+
+    The state is that of the latest train cleaning of the same data; without one, that job runs first.
+    """
+    require_train_test_contract(spark, data_dir)
+    if last_train_run(spark, data_dir, out_dir) is None:
+        preprocess_train(spark, data_dir, out_dir)
+    state = prep.FittedState.load(spark, f"{last_train_run(spark, data_dir, out_dir)}/state", STATE_TABLES)
+    d = job_dir(spark, "preprocess_test", out_dir)
+    apply_cleaning(test_panel(spark, data_dir), state, train=False).write.partitionBy(spec.HORIZON).parquet(f"{d}/test_processed")
     return spark.read.parquet(f"{d}/test_processed")
 
 
-def load_or_build_processed(spark: SparkSession, data_dir: str, processed_dir: str | None = None) -> DataFrame:
-    """Reuse a stored processed train table when one exists, else build it from raw rows.
+def load_or_build_processed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The processed train table of an earlier run when there is one, else built from raw rows.
 
-    Only a missing path falls back to building; any other read error
-    raises.  A missing test table only turns scoring off (reported in the
-    `scoring` column).
+    A missing test table only turns scoring off (reported in the `scoring`
+    column); any other read error raises.
     """
-    from pyspark.errors import AnalysisException
-
-    table = None
-    if processed_dir:
-        try:
-            table = spark.read.parquet(f"{processed_dir}/train_processed")
-        except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e) and "Path does not exist" not in str(e):
-                raise
-    if table is None:
-        table = preprocess_train(spark, data_dir, processed_dir)
+    run = last_train_run(spark, data_dir, out_dir)
+    table = preprocess_train(spark, data_dir, out_dir) if run is None else spark.read.parquet(f"{run}/train_processed")
+    scoring = True
     try:
-        test_panel(spark, data_dir).schema
-        scoring = True
-    except AnalysisException:
+        test_panel(spark, data_dir)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         scoring = False
     return table.withColumn("scoring", F.lit(scoring))
 

@@ -163,7 +163,8 @@ def context_features(df: DataFrame, encodings: DataFrame | None = None, enhanced
     out = df
     if encodings is not None:
         out = apply_target_encodings(out, encodings)
-    out = pair_features(out).withColumn("t_cycle", cycle_feature())
+    # The last two pair features belong to the sequential bundle.
+    out = pair_features(out).drop("ratio_al_am", "imbalance_cg_by").withColumn("t_cycle", cycle_feature())
     out = out.withColumns({**lag_diff_columns(feats), **rolling_columns(feats)})
     ewm = ewm_frame(out, feats)
     out = out.join(ewm, [*spec.SERIES, spec.TS], "left").withColumns({f"{f}_ewm5": nan_to_null(f"{f}_ewm5") for f in feats})
