@@ -82,39 +82,55 @@ def max_difference(total: int, percent: int) -> int:
     return total * (100 - percent) // (100 + percent)
 
 
-def allocate(band: int, n_sets: int, percent: int) -> tuple[int, int]:
-    """(segments, one-deletion segments) for the sets of a size band, at least cost in index rows and chance matches."""
+def allocate(band: int, n_sets: int, percent: int) -> tuple[int, int, int]:
+    """(segments, one-deletion segments, spare) for the sets of a size band, at least cost in index rows and chance matches.
+
+    `spare` segments more than the pigeonhole needs let a set leave out as many empty ones.
+    """
     largest = BANDS[band + 1] - 1
     needed = max_difference(largest + largest * 100 // percent, percent) + 1
     if needed == 1:
-        return 0, 0
+        return 0, 0, 0
+
+    def plan(doubled: int) -> tuple[int, int, int]:
+        empty = (needed - doubled) * math.exp(-BANDS[band] / (needed - doubled))
+        spare = math.ceil(empty + 4 * math.sqrt(empty))
+        return needed - doubled + spare, doubled, spare
 
     def cost(doubled: int) -> float:
-        segments = needed - doubled
+        segments, _, _ = plan(doubled)
         each = BANDS[band] / segments
-        return n_sets * (segments + doubled * each) + PAIR_COST * n_sets**2 / 2 * segments * math.exp(-2 * each) * (1 + each)
+        return n_sets * (segments + doubled * each) + PAIR_COST * n_sets**2 / 2 * segments * math.exp(-4 * each)
 
-    doubled = min(range(needed // 2 + 1), key=cost)
-    return needed - doubled, doubled
+    return plan(min(range(needed // 2 + 1), key=cost))
 
 
-def index_entries(shingles: np.ndarray, percent: int, plan: dict[int, tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the set's segments in its own size band and those of smaller partners, and which of them are whole."""
+def index_entries(shingles: np.ndarray, percent: int, plan: dict[int, tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the set's segments in its own size band and those of smaller partners, and which of them are whole.
+
+    Unrelated sets agree mostly on empty segments.  A set leaves those out
+    if the others suffice for the pigeonhole; then they do for any partner.
+    """
     entries, whole = [], []
     smallest = -(-len(shingles) * percent // 100)
     for band in range(bisect_right(BANDS, smallest) - 1, bisect_right(BANDS, len(shingles))):
-        segments, doubled = plan.get(band, (0, 0))
+        segments, doubled, spare = plan.get(band, (0, 0, 0))
         if not segments:
             continue
         segment = ((shingles >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(shingles, dtype=np.uint64)])
         # Hashes are sorted, and segments are ranges of them.
         cuts = np.searchsorted(segment, np.arange(segments + 1))
+        sizes = np.diff(cuts)
         content = sums[cuts[1:]] - sums[cuts[:-1]]
         names = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 48))
-        short = content[segment[: cuts[doubled]]] - shingles[: cuts[doubled]]
-        entries += [mix(content ^ names), mix(short ^ names[segment[: cuts[doubled]]])]
-        whole += [np.ones(segments, bool), np.zeros(len(short), bool)]
+        owner = segment[: cuts[doubled]]
+        short = content[owner] - shingles[: cuts[doubled]]
+        # A one-deletion segment counts twice, and may match an empty one if it has a single element.
+        idle = 2 * np.count_nonzero(sizes[:doubled] <= 1) + np.count_nonzero(sizes[doubled:] == 0)
+        full, rest = (sizes > 0, sizes[owner] > 1) if idle <= spare else (sizes >= 0, owner >= 0)
+        entries += [mix(content ^ names)[full], mix(short ^ names[owner])[rest]]
+        whole += [np.ones(len(entries[-2]), bool), np.zeros(len(entries[-1]), bool)]
     return (np.concatenate(entries), np.concatenate(whole)) if entries else (shingles[:0], np.zeros(0, bool))
 
 
@@ -140,7 +156,7 @@ def described(df: DataFrame, size: int) -> DataFrame:
     return df.select("key", "text").mapInArrow(describe, f"key {kind}, n_shingles long, node long, cells binary, " + ", ".join(f"{p} long" for p in PARITY))
 
 
-def shared_segments(df: DataFrame, size: int, percent: int, plan: dict[int, tuple[int, int]]) -> DataFrame:
+def shared_segments(df: DataFrame, size: int, percent: int, plan: dict[int, tuple[int, int, int]]) -> DataFrame:
     """(segment, node, whole) for segments that different nodes have in common."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
