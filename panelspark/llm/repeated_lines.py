@@ -35,7 +35,7 @@ WIDE_FROM = 64
 
 def words_of(line: str) -> Column:
     """64-bit hashes of the line's words, in lower case."""
-    return F.expr(f"transform(filter(split(lower({line}), '\\\\s+'), w -> w <> ''), w -> xxhash64(w))")
+    return F.expr(f"transform(array_remove(split(lower({line}), '\\\\s+'), ''), w -> xxhash64(w))")
 
 
 def rarity(df: DataFrame, text: str) -> DataFrame:
@@ -50,7 +50,9 @@ def coded(lines: DataFrame, levels: DataFrame) -> DataFrame:
     """`lines` with `words`: the distinct words as numbers whose order is rarity, then hash; lines without words are left out."""
     code = lambda h: F.shiftleft(F.get("levels", F.pmod(h, F.lit(RARITY_CELLS)).cast("int")).cast("long"), 57).bitwiseOR(F.shiftrightunsigned(h, 7))
     words = F.sort_array(F.array_distinct(F.transform(words_of("line"), code)))
-    return lines.withColumn("levels", levels.scalar()).withColumn("words", words).drop("line", "levels").where(F.size("words") > 0)
+    # A condition on the words themselves would work them out twice.
+    filled = lines.where(F.col("line").rlike(r"\S"))
+    return filled.withColumn("levels", levels.scalar()).withColumn("words", words).drop("line", "levels")
 
 
 def sketched(lines: DataFrame, percent: int) -> DataFrame:
@@ -119,13 +121,14 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", perce
 
     # All earlier entries, for those still without a match.
     known = bounded_broadcast(found.select(F.struct("key", "pos").alias("at"), F.lit(False).alias("open")))
-    postings = entries.join(known, "at", "left").select(
-        "at.*", F.coalesce("open", F.lit(True)).alias("open"), F.posexplode("prefix").alias("place", "word"), "size", "all_odd", "half_odd"
-    )
+    # The sign of `place` tells whether an entry is open, so both sides of the join have the same columns and share one shuffle.
+    postings = entries.join(known, "at", "left").select("at.*", "open", F.posexplode("prefix").alias("place", "word"), "size", "all_odd", "half_odd")
+    postings = postings.withColumn("place", F.when(F.col("open").isNull(), F.col("place")).otherwise(-1 - F.col("place"))).drop("open")
     x, y = postings.alias("x"), postings.alias("y")
     n, m = F.col("x.size"), F.col("y.size")
-    room = 1 + F.least(n - F.col("x.place"), m - F.col("y.place")) - 1
-    later = F.col("x.open") & (F.struct("y.key", "y.pos") < F.struct("x.key", "x.pos")) & (room * (100 + percent) >= percent * (n + m))
+    y_place = F.greatest(F.col("y.place"), -1 - F.col("y.place"))
+    room = F.least(n - F.col("x.place"), m - y_place)
+    later = (F.col("x.place") >= 0) & (F.struct("y.key", "y.pos") < F.struct("x.key", "x.pos")) & (room * (100 + percent) >= percent * (n + m))
     pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & later & may_match("x", "y", percent))
     pairs = pairs.select(F.struct("x.key", "x.pos").alias("x"), F.struct("y.key", "y.pos").alias("y")).distinct()
     found = found.union(matching(pairs, df, levels, percent))
