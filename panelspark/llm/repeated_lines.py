@@ -127,8 +127,9 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", perce
     x, y = postings.alias("x"), postings.alias("y")
     n, m = F.col("x.size"), F.col("y.size")
     y_place = F.greatest(F.col("y.place"), -1 - F.col("y.place"))
-    room = F.least(n - F.col("x.place"), m - y_place)
-    later = (F.col("x.place") >= 0) & (F.struct("y.key", "y.pos") < F.struct("x.key", "x.pos")) & (room * (100 + percent) >= percent * (n + m))
+    # One condition on both sides: a filter on one of them would need a shuffle of its own.
+    room = F.when(F.col("x.place") >= 0, F.least(n - F.col("x.place"), m - y_place)).otherwise(-1)
+    later = (F.struct("y.key", "y.pos") < F.struct("x.key", "x.pos")) & (room * (100 + percent) >= percent * (n + m))
     pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & later & may_match("x", "y", percent))
     pairs = pairs.select(F.struct("x.key", "x.pos").alias("x"), F.struct("y.key", "y.pos").alias("y")).distinct()
     found = found.union(matching(pairs, df, levels, percent))
