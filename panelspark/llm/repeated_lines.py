@@ -121,13 +121,12 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", perce
 
     # All earlier entries, for those still without a match.
     known = bounded_broadcast(found.select(F.struct("key", "pos").alias("at"), F.lit(False).alias("open")))
-    # The sign of `place` tells whether an entry is open, so both sides of the join have the same columns and share one shuffle.
+    # The sign of `place` tells whether an entry is open, so both sides of the join have the same columns.
     postings = entries.join(known, "at", "left").select("at.*", "open", F.posexplode("prefix").alias("place", "word"), "size", "all_odd", "half_odd")
     postings = postings.withColumn("place", F.when(F.col("open").isNull(), F.col("place")).otherwise(-1 - F.col("place"))).drop("open")
     x, y = postings.alias("x"), postings.alias("y")
     n, m = F.col("x.size"), F.col("y.size")
     y_place = F.greatest(F.col("y.place"), -1 - F.col("y.place"))
-    # One condition on both sides: a filter on one of them would need a shuffle of its own.
     room = F.when(F.col("x.place") >= 0, F.least(n - F.col("x.place"), m - y_place)).otherwise(-1)
     later = (F.struct("y.key", "y.pos") < F.struct("x.key", "x.pos")) & (room * (100 + percent) >= percent * (n + m))
     pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & later & may_match("x", "y", percent))
