@@ -5,6 +5,10 @@ page is hashed with all that it holds, the hashes are counted per host, and
 containers that recur on many of a host's pages are cut out.  Headings and
 paragraphs are no containers: a sentence may well be quoted on many pages.
 
+An article published under many addresses recurs as well, but is no template.
+So pages with the same main part (the longest article, else the main element,
+else all text) count as one, and what holds a page's main part is never cut.
+
 Navigation, adverts, forms, notices and comments differ from page to page, so
 recurrence alone does not find them.  Their tags, roles and class names do.
 What is left of the article (or of the main element, or of the whole body) is
@@ -18,6 +22,7 @@ from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +42,7 @@ CONTAINERS = set(
     "address article aside blockquote body details dialog div dl fieldset figure footer form header html main menu nav ol section table tbody tfoot thead tr ul".split()
 )
 BLOCKS = PARAGRAPHS | CONTAINERS | {"hr"}
+LEVELS = {"main": 1, "article": 2}
 # Starting one of these ends an open element of the same group, up to the next container of another kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"}}
 
@@ -61,7 +67,8 @@ class PageText(HTMLParser):
         self.left_out = 0
         self.line: list[str] = []
         self.blocks: list[tuple[int, str]] = []
-        self.containers: set[str] = set()
+        self.containers: list[tuple[str, int, int]] = []  # hash, first block, end
+        self.parts: list[tuple[int, int, int]] = []  # level, first block, end
 
     def end_block(self) -> None:
         text = " ".join("".join(self.line).split())
@@ -92,9 +99,9 @@ class PageText(HTMLParser):
         if self.open:
             self.open[-1][1].update(f"<{tag} {digest}>".encode())
         if tag in CONTAINERS and tag not in ("html", "body"):
-            self.containers.add(digest)
-            if digest in self.template:
-                del self.blocks[before:]
+            self.containers.append((digest, before, len(self.blocks)))
+        if tag in LEVELS:
+            self.parts.append((LEVELS[tag], before, len(self.blocks)))
 
     def close_until(self, tags: set[str], stops: set[str]) -> None:
         """Closes the innermost open element of `tags`, if none of `stops` is in between."""
@@ -145,9 +152,27 @@ class PageText(HTMLParser):
         self.end_block()
         return self
 
-    def text(self) -> str:
+    def main_part(self) -> tuple[int, int, int]:
+        """Level, first block and end of the longest article, else main element, else of all text."""
         best = max((level for level, _ in self.blocks), default=0)
-        return "\n\n".join(text for level, text in self.blocks if level == best)
+        size = [0, *accumulate(len(text) for _, text in self.blocks)]
+        return max((p for p in self.parts if p[0] == best), key=lambda p: size[p[2]] - size[p[1]], default=(best, 0, len(self.blocks)))
+
+    def content(self) -> int:
+        """Hash of the main part's text."""
+        _, first, end = self.main_part()
+        text = "\n".join(text for _, text in self.blocks[first:end])
+        return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), signed=True)
+
+    def text(self) -> str:
+        best, first, end = self.main_part()
+        cut = bytearray(len(self.blocks))
+        for digest, start, stop in self.containers:
+            if digest in self.template and not start <= first <= end <= stop:
+                cut[start:stop] = b"\1" * (stop - start)
+        if all(cut[first:end]):
+            cut[first:end] = bytes(end - first)
+        return "\n\n".join(text for (level, text), out in zip(self.blocks, cut, strict=True) if level == best and not out)
 
 
 def host_of(url: Column) -> Column:
@@ -157,20 +182,26 @@ def host_of(url: Column) -> Column:
 def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """(host, template): hashes of the containers that recur on many pages of a host.
 
-    A page counts a container once.  A host's list is bounded by the containers
-    of an average page divided by `min_share`.
+    Pages with the same main part count a container once.  A host's list is
+    bounded by the containers that go with an average main part, divided by
+    `min_share`.
     """
 
     def containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(h, c) for h, html in zip(batch["host"], batch["html"], strict=True) for c in [*PageText().finish(html).containers, ""]]
-            counts = Counter(found)
-            yield pd.DataFrame([(h, c, n) for (h, c), n in counts.items()], columns=["host", "container", "pages"])
+            found = set()
+            for host, html in zip(batch["host"], batch["html"], strict=True):
+                page = PageText().finish(html)
+                content = page.content()
+                found.update((host, container, content) for container in ["", *(c for c, _, _ in page.containers)])
+            yield pd.DataFrame(list(found), columns=["host", "container", "content"])
 
     counts = stored(
-        pages.mapInPandas(containers, "host string, container string, pages long").groupBy("host", "container").agg(F.sum("pages").alias("pages")).where(
-            (F.col("pages") >= min_pages) | (F.col("container") == "")
-        ),
+        pages.mapInPandas(containers, "host string, container string, content long")
+        .distinct()
+        .groupBy("host", "container")
+        .agg(F.count("*").alias("pages"))
+        .where((F.col("pages") >= min_pages) | (F.col("container") == "")),
         "containers",
     )
     hosts = counts.where("container = ''").select("host", F.col("pages").alias("all"))

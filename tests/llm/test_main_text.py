@@ -38,6 +38,19 @@ def test_recurring_containers_are_cut(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_article_on_many_pages_is_kept(spark):
+    # Pages made up for this test.  A third of the host's pages are copies of one article.
+    teaser = "<section><article><p>Latest post</p></article></section>"
+    copy = "<div><article><h1>Copied</h1><div><p>The same long story.</p></div><div><p>Its end.</p></div></article></div>"
+    rows = [(i, f"http://a.example/{i}", f"<body>{copy}{teaser}<p>Visit {i}</p></body>", None) for i in range(20)]
+    rows += [(i, f"http://a.example/{i}", f"<body><article><p>A story of its own, {i}</p></article>{teaser}</body>", None) for i in range(20, 60)]
+    rows += [(i, f"http://b.example/{i}", f"<body><div><p>The same page</p></div><nav>{i}</nav></body>", None) for i in range(60, 70)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {got[i] for i in range(20)} == {"Copied\n\nThe same long story.\n\nIts end."}
+    assert all(got[i] == f"A story of its own, {i}" for i in range(20, 60))
+    assert {got[i] for i in range(60, 70)} == {"The same page"}
+
+
 def test_stored_pages(spark, sf001):
     """These pages hold an article of headings and paragraphs only, so plain patterns give the same text."""
     html = {r.page_id: r.html for r in read_table(spark, sf001, "pages").collect()}
