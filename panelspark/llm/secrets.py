@@ -8,10 +8,11 @@ characters: chi-squared on the use of the alphabet, the number of runs above
 and below its middle, and the correlation of neighbours.
 
 Short strings often pass by chance.  Therefore p-values are counted over the
-whole table by encoding and length.  True keys spread evenly over all p-values
-and words crowd near zero, which tells how many of the strings above a p-value
-are no keys.  For each length the cut is the lowest p-value that keeps this
-share below `max_false`.
+whole table by encoding and length, each different string once.  True keys
+spread evenly over all p-values and words crowd near zero, which tells how many
+of the strings above a p-value are no keys.  For each length the cut is the
+lowest p-value that keeps this share below `max_false`.  Where too few strings
+are found to tell, all but the least random ones count as keys.
 
 Everything runs in Spark expressions within the scan of the table; only the
 cuts, a few dozen numbers, come back to the driver.
@@ -37,6 +38,8 @@ ALPHABETS = ("0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrst
 LENGTH_BANDS = 12
 P_BINS = 20
 MAX_FALSE = 0.05
+# Fewer different strings than this do not show how p-values spread; then this p-value is the cut.
+FEW, FEW_CUT = 2 * P_BINS, 0.05
 
 SPANS = "array<struct<start:int,end:int,order:int,kind:string>>"
 
@@ -81,7 +84,7 @@ def two_sided(z: Column) -> Column:
 
 
 def tested(candidates: Column) -> Column:
-    """Start, end, group (encoding and length) and p-value of each key-like string."""
+    """Start, end, hash, group (encoding and length) and p-value of each key-like string."""
     size = lambda c: F.when(c["hex"], 16).otherwise(64)
     valued = F.transform(
         F.transform(candidates, lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["g"].alias("g"), m["g"].rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").alias("hex"))),
@@ -89,6 +92,7 @@ def tested(candidates: Column) -> Column:
             c["start"],
             c["end"],
             c["hex"],
+            F.xxhash64(c["g"]).alias("id"),
             F.transform(
                 F.regexp_extract_all(F.when(c["hex"], F.lower(c["g"])).otherwise(F.translate(c["g"], "-_", "+/")), F.lit("(.)"), F.lit(1)),
                 lambda x: F.position(x, F.when(c["hex"], F.lit(ALPHABETS[0])).otherwise(F.lit(ALPHABETS[1]))) - 1.0,
@@ -102,6 +106,7 @@ def tested(candidates: Column) -> Column:
             c["start"],
             c["end"],
             c["hex"],
+            c["id"],
             F.size(c["v"]).cast("double").alias("n"),
             size(c).cast("double").alias("k"),
             F.aggregate(F.array_distinct(c["v"]), F.lit(0.0), lambda s, x: s + F.pow(F.size(F.filter(c["v"], lambda y: y == x)), F.lit(2.0))).alias("counts2"),
@@ -136,6 +141,7 @@ def tested(candidates: Column) -> Column:
         return F.struct(
             c["start"].alias("start"),
             c["end"].alias("end"),
+            c["id"].alias("id"),
             (band + F.when(c["hex"], 0).otherwise(LENGTH_BANDS)).alias("group"),
             (1 - F.pow(1 - least, F.lit(3.0))).alias("p"),
         )
@@ -147,10 +153,14 @@ def lowest_accepted(counts: dict[int, list[int]], max_false: float) -> list[floa
     """For each group the lowest p-value above which at most `max_false` of the strings are no keys; 2 accepts none.
 
     Keys spread evenly over all p-values, so those above one half tell their number.
+    Groups of fewer than `FEW` strings have the cut `FEW_CUT`.
     """
     cuts = []
     for group in range(2 * LENGTH_BANDS):
         bins = counts.get(group, [0] * P_BINS)
+        if sum(bins) < FEW:
+            cuts.append(FEW_CUT)
+            continue
         keys_per_bin = sum(bins[P_BINS // 2 :]) / (P_BINS - P_BINS // 2)
         passing = [b for b in range(P_BINS // 2 + 1) if sum(bins[b:]) and sum(bins[b:]) - keys_per_bin * (P_BINS - b) <= max_false * sum(bins[b:])]
         cuts.append(passing[0] / P_BINS if passing else 2.0)
@@ -170,7 +180,9 @@ def find_secrets(df: DataFrame, key: str = "doc_id", text: str = "text", max_fal
     found = found.select(key, "base", tested(free).alias("tested"))
     histogram = (
         found.select(F.explode("tested").alias("t"))
-        .groupBy("t.group", F.least(F.floor(F.col("t.p") * P_BINS), F.lit(P_BINS - 1)).cast("int").alias("bin"))
+        .select("t.group", F.least(F.floor(F.col("t.p") * P_BINS), F.lit(P_BINS - 1)).cast("int").alias("bin"), "t.id")
+        .distinct()
+        .groupBy("group", "bin")
         .count()
         .collect()
     )
