@@ -3,8 +3,9 @@
 Every run of 64 bytes has a Shannon entropy.  How common each entropy is, is
 counted over all documents, and windows rank by the rarity of theirs.  A window
 that is the rarest among its neighbours at least 16 times is a feature of the
-text.  Features go, in order, into a chain of Bloom filters of 2048 bits, at
-most 160 into each.  Two digests are alike as far as their filters overlap
+text.  Where none is, as in many short texts, the one that is so most often is.
+Features go, in order, into a chain of Bloom filters of 2048 bits, at most 160
+into each.  Two digests are alike as far as their filters overlap
 beyond what chance explains.
 
 Small edits change few windows, so most features stay.
@@ -69,8 +70,8 @@ def blocks(text: bytes) -> Iterator[np.ndarray]:
 
 
 def features(text: bytes, ranks: np.ndarray) -> np.ndarray:
-    """Hashes of the text's features, in order and without repeats."""
-    found = []
+    """Hashes of the text's features, in order and without repeats; only an empty text has none."""
+    found, spare = [], []
     for data in blocks(text):
         bins = entropy_bins(data)
         order = (ranks[bins] << 32) + np.arange(len(bins))
@@ -84,10 +85,18 @@ def features(text: bytes, ranks: np.ndarray) -> np.ndarray:
             chosen = chosen[bins[chosen] >= WEAK_BINS]
         up, down = powers(BYTE_BASES[0], len(data) + 1)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], dtype=np.uint64)])
-        found.append(mix((sums[chosen + WINDOW] - sums[chosen]) * down[chosen]))
+        hashed = lambda at: mix((sums[at + WINDOW] - sums[at]) * down[at])
+        found.append(hashed(chosen))
+        if not len(chosen):
+            # Padding stands for a text only if there is nothing else.
+            strong = popular * (bins[: len(popular)] >= WEAK_BINS)
+            top = (strong if strong.any() else popular).argmax(keepdims=True)
+            spare.append((bool(strong.any()), int(popular[top[0]]), hashed(top)[0]))
     if not found:
         return np.zeros(0, np.uint64)
     hashes = np.concatenate(found)
+    if not len(hashes):
+        return np.array([max(spare)[2]], np.uint64)
     return hashes[np.sort(np.unique(hashes, return_index=True)[1])]
 
 

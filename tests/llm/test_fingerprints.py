@@ -35,6 +35,15 @@ def test_likeness_falls_with_edits():
     assert fp.likeness(own, near) > 0.6 > 0.55 > fp.likeness(own, half) > 0.3 > 0.1 > fp.likeness(own, other)
 
 
+def test_every_text_has_a_feature():
+    for n in range(1, 201):
+        a, b = (made_up(seed, 60)[:n].encode() for seed in (5, 6))
+        assert len(fp.digest(a, RANKS)) == len(fp.digest(b, RANKS)) == len(fp.digest(b"a" * n, RANKS)) == 1
+        assert n < 8 or fp.likeness(fp.digest(a, RANKS), fp.digest(b, RANKS)) < 0.5
+    assert fp.likeness(fp.digest(b"a" * 300, RANKS), fp.digest(b"b" * 300, RANKS)) < 0.5
+    assert len(fp.digest(b"", RANKS)) == 0
+
+
 def test_rows_follow_by_descending_key(spark):
     rows = [(i * 3, made_up(i, 5 + i * 7), "x") for i in range(80)] + [(500, None, None), (501, "", "x"), (502, "é😀", "x"), (503, rows_text := made_up(9, 68), "x"), (3 * 9, rows_text, "x")]
     rows = [r for i, r in enumerate(rows) if r[0] != 27 or i > 80] + [(None, "without key", "x")]
