@@ -1,9 +1,10 @@
 """Main text of web pages, without the site's template.
 
 A site repeats its template on page after page.  Every container element of a
-page is hashed with all that it holds, the hashes are counted per host, and
-containers that recur on many of a host's pages are cut out.  Headings and
-paragraphs are no containers: a sentence may well be quoted on many pages.
+page is hashed with all that it holds, the hashes are counted per host and per
+section of it (the first folder of the path), and containers that recur on many
+pages of either are cut out.  Headings and paragraphs are no containers: a
+sentence may well be quoted on many pages.
 
 An article published under many addresses recurs as well, but is no template.
 So pages with the same main part (the longest article, else the main element,
@@ -32,7 +33,7 @@ from panelspark.llm.store import stored
 from panelspark.session import ship_package
 from panelspark.sources.panel import read_table
 
-# A container is part of the template when it is on so many pages of its host, and on this share of them.
+# A container is part of the template when it is on so many pages of its host or section, and on this share of them.
 MIN_PAGES = 5
 MIN_SHARE = 0.2
 
@@ -179,10 +180,16 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
 
 
+def section_of(url: Column) -> Column:
+    """Host and first folder of the path; NULL for pages outside of folders."""
+    folder = F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/+([^/?#]+)/", 1)
+    return F.when(folder != "", F.concat_ws("/", host_of(url), folder))
+
+
 def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
-    """(host, template): hashes of the containers that recur on many pages of a host.
+    """(site, template): hashes of the containers that recur on many pages of a host or section.
 
-    Pages with the same main part count a container once.  A host's list is
+    Pages with the same main part count a container once.  A site's list is
     bounded by the containers that go with an average main part, divided by
     `min_share`.
     """
@@ -190,23 +197,24 @@ def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFr
     def containers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = set()
-            for host, html in zip(batch["host"], batch["html"], strict=True):
+            for host, section, html in zip(batch["host"], batch["section"], batch["html"], strict=True):
                 page = PageText().finish(html)
                 content = page.content()
-                found.update((host, container, content) for container in ["", *(c for c, _, _ in page.containers)])
-            yield pd.DataFrame(list(found), columns=["host", "container", "content"])
+                sites = [host] if section is None else [host, section]
+                found.update((site, container, content) for site in sites for container in ["", *(c for c, _, _ in page.containers)])
+            yield pd.DataFrame(list(found), columns=["site", "container", "content"])
 
     counts = stored(
-        pages.mapInPandas(containers, "host string, container string, content long")
+        pages.mapInPandas(containers, "site string, container string, content long")
         .distinct()
-        .groupBy("host", "container")
+        .groupBy("site", "container")
         .agg(F.count("*").alias("pages"))
         .where((F.col("pages") >= min_pages) | (F.col("container") == "")),
         "containers",
     )
-    hosts = counts.where("container = ''").select("host", F.col("pages").alias("all"))
-    recurring = counts.where("container <> ''").join(hosts, "host").where(F.col("pages") >= F.col("all") * min_share)
-    return recurring.where(F.col("pages") >= min_pages).groupBy("host").agg(F.collect_list("container").alias("template"))
+    sites = counts.where("container = ''").select("site", F.col("pages").alias("all"))
+    recurring = counts.where("container <> ''").join(sites, "site").where(F.col("pages") >= F.col("all") * min_share)
+    return recurring.where(F.col("pages") >= min_pages).groupBy("site").agg(F.collect_list("container").alias("template"))
 
 
 def main_text(
@@ -220,16 +228,21 @@ def main_text(
     as they are, but one called `text` is replaced.
     """
     ship_package(pages.sparkSession)
-    templates = stored(site_templates(pages.select(host_of(F.col(url)).alias("host"), F.col(html).alias("html")), min_pages, min_share), "templates")
+    sites = {"host": host_of(F.col(url)), "section": section_of(F.col(url))}
+    templates = stored(site_templates(pages.select(*(c.alias(n) for n, c in sites.items()), F.col(html).alias("html")), min_pages, min_share), "templates")
 
     @F.pandas_udf("string")
-    def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for htmls, known in batches:
-            yield pd.Series([PageText(frozenset(() if t is None else t)).finish(h).text() for h, t in zip(htmls, known, strict=True)], dtype=object)
+    def extract(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for columns in batches:
+            known = lambda lists: frozenset(c for t in lists if t is not None for c in t)
+            yield pd.Series([PageText(known(lists)).finish(h).text() for h, *lists in zip(*columns, strict=True)], dtype=object)
 
     kept = [c for c in pages.columns if c not in (html, "text")]
-    joined = pages.withColumn("_host", host_of(F.col(url))).join(templates.withColumnsRenamed({"host": "_host", "template": "_template"}), "_host", "left")
-    return joined.select(*kept, extract(F.col(html), F.col("_template")).alias("text"))
+    joined = pages
+    for name, site in sites.items():
+        known = templates.withColumnsRenamed({"site": f"_{name}", "template": f"_{name}_template"})
+        joined = joined.withColumn(f"_{name}", site).join(known, f"_{name}", "left")
+    return joined.select(*kept, extract(F.col(html), F.col("_host_template"), F.col("_section_template")).alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

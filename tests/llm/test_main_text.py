@@ -51,6 +51,15 @@ def test_article_on_many_pages_is_kept(spark):
     assert {got[i] for i in range(60, 70)} == {"The same page"}
 
 
+def test_template_of_a_section_is_cut(spark):
+    # Pages made up for this test.  A tenth of the host's pages are in a section with a block of its own.
+    block = "<div><p>All our recipes</p></div>"
+    rows = [(i, f"http://a.example/food/{i}", f"<body><article><p>Dish {i}</p>{block}</article></body>", None) for i in range(10)]
+    rows += [(i, f"http://a.example/{i}", f"<body><article><p>Story {i}</p></article></body>", None) for i in range(10, 100)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {i: f"Dish {i}" if i < 10 else f"Story {i}" for i in range(100)}
+
+
 def test_stored_pages(spark, sf001):
     """These pages hold an article of headings and paragraphs only, so plain patterns give the same text."""
     html = {r.page_id: r.html for r in read_table(spark, sf001, "pages").collect()}
