@@ -239,8 +239,8 @@ def neighbours(
         lambda vectors, searching: nearest_in_leaf(vectors, searching, k + 1, width), f"probe {kinds['key']}, found array<struct<minus: double, key: {kinds['key']}>>"
     )
 
-    # The same vector may come from several trees.
-    merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))))
+    # Each tree may report a vector once, so this many hold the best k + 1.
+    merged = F.array_distinct(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, (k + 1) * trees))
     answers = stored(best.groupBy("probe").agg(F.slice(merged, 1, k + 1).alias("found")).join(probes, "probe").select("vector", "found"), "neighbours")
     others = F.filter("found", lambda x: x["key"] != F.col("query_id"))
     ranked = asking.withColumnRenamed("key", "query_id").distinct().join(answers, "vector").select("query_id", F.posexplode(F.slice(others, 1, k)).alias("rank", "near"))
