@@ -18,6 +18,7 @@ from panelspark.functions.stats import centred, is_finite, safe_corr
 from panelspark.operators.correlation import pairwise_corr
 from panelspark.operators.ranking import exact_quantiles
 from panelspark.operators.reshape import long
+from panelspark.plans.profiling import short_series_flags
 from panelspark.session import job_dir
 from panelspark.sources.panel import CURRENT_TRAIN_SQL, current_train, typical_levels
 
@@ -63,9 +64,11 @@ def series_statistics(cur: DataFrame, feats: list[str], levels: dict[str, float]
 
     def same(lagged: str):
         a, b = F.col("x"), F.col(lagged)
-        return F.when(b.isNotNull(), F.abs(a - b) <= 1e-8 * F.abs(b) + 1e-8)
+        return F.when(b.isNotNull(), close(a, b))
+
+    def close(a, b):
+        return F.abs(a - b) <= 1e-8 * F.abs(b) + 1e-8
 
-    diff = F.col("x") - F.col("_l1")
     g = lg.groupBy(*spec.SERIES, "feature").agg(
         F.count(F.lit(1)).alias("n"),
         F.stddev_samp("xc").alias("std"),
@@ -76,9 +79,9 @@ def series_statistics(cur: DataFrame, feats: list[str], levels: dict[str, float]
         F.bool_and(same("_l1")).alias("_s1"),
         F.bool_and(same("_l2")).alias("_s2"),
         F.bool_and(same("_l3")).alias("_s3"),
-        F.bool_and(F.col("x") == F.col(spec.TS)).alias("_eq_ts"),
-        F.bool_and(F.col("x") == F.col("_pos")).alias("_eq_pos"),
-        (F.min(diff) == F.max(diff)).alias("_const_diff"),
+        F.bool_and(close(F.col("x"), F.col(spec.TS))).alias("_eq_ts"),
+        F.bool_and(close(F.col("x"), F.col("_pos"))).alias("_eq_pos"),
+        F.bool_and(close(F.col("x") - F.col("_l1"), F.col("_l1") - F.col("_l2"))).alias("_const_diff"),
     )
     return g.select(
         *spec.SERIES,
@@ -319,6 +322,29 @@ def feature_screening_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(path)
 
 
+def screened_panel_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen features and series, and write the reduced panel: keys, step and one column per surviving feature.
+
+    The columns follow from the manifest that the screening job saves, which
+    also lists the reasons for every removed feature.  Series with too few rows
+    are left out and listed beside the panel.  Returns the panel as rows (id,
+    feature, value), values as delivered.
+    """
+    manifest = feature_screening_job(spark, data_dir, out_dir)
+    survivors = {r.feature for r in manifest.where("kept").collect()}
+    cur = current_train(spark, data_dir)
+    kept = [f for f in spec.double_features(cur) if f in survivors]
+    path = job_dir(spark, "screened_panel", out_dir)
+    manifest.where("not kept").select("feature", "reasons", "verdict").write.json(f"{path}/removed_features")
+    short = short_series_flags(spark, data_dir).where("status = 'drop'").withColumn("reason", F.lit("too few rows"))
+    short.write.parquet(f"{path}/removed_series")
+    short = spark.read.parquet(f"{path}/removed_series")
+    cur.join(short, spec.SERIES, "left_anti").select(spec.ID, *spec.SERIES, spec.TS, *kept).write.parquet(f"{path}/panel")
+    if not kept:
+        return spark.createDataFrame([], "id string, feature string, value double")
+    return long(spark.read.parquet(f"{path}/panel"), [spec.ID], kept, value="value")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _FEATS = ", ".join(
