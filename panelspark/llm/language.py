@@ -13,7 +13,6 @@ dictionary.  Every piece counts, so the whole text decides.  Case is ignored.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,8 +24,6 @@ from panelspark.llm.store import documents
 from panelspark.session import ship_package
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
-
 # Bounds of the fitting sample, per language.
 SAMPLE_TEXTS = 128
 SAMPLE_CHARS = 800
@@ -60,7 +57,7 @@ def fit_dictionaries(
 
 def classify(text: str | None, compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[str, float]:
     """(language, margin): the margin is the share of bytes saved against the second-best language."""
-    if not text or not compressors or not LETTER.search(text):
+    if not text or not compressors or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0
     text = text.lower()
     pieces = [text[i : i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]

@@ -63,7 +63,7 @@ class PageText(HTMLParser):
     def __init__(self, template: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
         self.template = template
-        self.open: list[list] = []  # tag, hash of the content, number of blocks before it, whether it is left out
+        self.open: list[list] = []  # tag, hash of the content, number of blocks before it, why it is left out
         self.tags: Counter[str] = Counter()
         self.left_out = 0
         self.line: list[str] = []
@@ -77,17 +77,25 @@ class PageText(HTMLParser):
         if text:
             self.blocks.append((2 if self.tags["article"] else 1 if self.tags["main"] else 0, text))
 
-    def is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> int:
+        """0 for text, 1 if only a name or a form speaks against the element, 2 if its kind does."""
         given = {k: (v or "").lower() for k, v in attrs}
         names = set(WORD.findall(f"{given.get('class', '')} {given.get('id', '')}"))
         page_header = (tag == "header" or "header" in names) and not self.tags["article"] and not self.tags["main"]
-        return (
-            tag in NOT_TEXT
-            or (page_header and tag not in ("html", "body"))
-            or "hidden" in given
-            or given.get("role") in ROLES
-            or (not NAMES.isdisjoint(names) and tag not in ("html", "body", "article", "main") or (tag == "article" and "comment" in names))
-        )
+        if (tag in NOT_TEXT and tag != "form") or "hidden" in given or given.get("role") in ROLES or (tag == "article" and "comment" in names):
+            return 2
+        named = not NAMES.isdisjoint(names) and tag not in ("html", "body", "article", "main")
+        return int(tag == "form" or named or (page_header and tag not in ("html", "body")))
+
+    def keep_around_article(self) -> None:
+        """The first article or main element is text whatever the elements around it are called, unless one is left out for its kind.
+
+        Later ones may be teasers and comments, which keep to these names.
+        """
+        if not self.tags["article"] and all(element[3] < 2 for element in self.open) and not any(level for level, _ in self.blocks):
+            for element in self.open:
+                element[3] = 0
+            self.left_out = 0
 
     def close_top(self) -> None:
         tag, content, before, left_out = self.open[-1]
@@ -95,7 +103,7 @@ class PageText(HTMLParser):
             self.end_block()
         self.open.pop()
         self.tags[tag] -= 1
-        self.left_out -= left_out
+        self.left_out -= left_out > 0
         digest = content.hexdigest()
         if self.open:
             self.open[-1][1].update(f"<{tag} {digest}>".encode())
@@ -128,9 +136,11 @@ class PageText(HTMLParser):
         if tag in VOID:
             return
         left_out = self.is_boilerplate(tag, attrs)
+        if tag in LEVELS and not left_out:
+            self.keep_around_article()
         self.open.append([tag, blake2b(tag.encode(), digest_size=12), len(self.blocks), left_out])
         self.tags[tag] += 1
-        self.left_out += left_out
+        self.left_out += left_out > 0
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -173,7 +183,7 @@ class PageText(HTMLParser):
                 cut[start:stop] = b"\1" * (stop - start)
         if all(cut[first:end]):
             cut[first:end] = bytes(end - first)
-        return "\n\n".join(text for (level, text), out in zip(self.blocks, cut, strict=True) if level == best and not out)
+        return "\n\n".join(text for (level, text), out in zip(self.blocks[first:end], cut[first:end], strict=True) if level == best and not out)
 
 
 def host_of(url: Column) -> Column:

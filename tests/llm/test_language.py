@@ -50,3 +50,7 @@ def test_filter_keeps_columns(spark):
     got = language.with_clear_language(df)
     assert got.columns == df.columns
     assert got.where("text is null").count() == 0 and got.count() >= 20
+
+
+def test_number_signs_are_no_letters():
+    assert language.classify("½ ² 3 ٣", {"de": None}) == ("und", 0.0)

@@ -1,6 +1,8 @@
 import re
 from html import unescape
 
+import pytest
+
 from panelspark.llm.main_text import PageText, main_text, page_texts
 from panelspark.sources.panel import read_table
 
@@ -71,3 +73,14 @@ def test_stored_pages(spark, sf001):
         blocks = [" ".join(unescape(re.sub(r"</?b>", "", re.sub("<br>", " ", p))).split()) for p in parts]
         assert r.text == "\n\n".join(b for b in blocks if b)
         assert r.n_chars == len(r.text)
+
+
+@pytest.mark.parametrize("around", ['<div class="layout with-sidebar">', '<div class="post comments-open">', '<form id="pageForm">', '<div id="header-wrap"><form>'])
+def test_elements_around_the_article_do_not_hide_it(around):
+    page = f"<body>{around}<p>menu</p><article><h1>Title</h1><p>Text of the page.</p><form>Sign up</form></article><p>more</p></div></form></body>"
+    assert text_of(page) == "Title\n\nText of the page."
+
+
+def test_teasers_are_not_part_of_the_article():
+    page = "<body><main><article><p>The article itself, with its text.</p></article><article><p>Teaser</p></article></main><aside><article>Another one</article></aside></body>"
+    assert text_of(page) == "The article itself, with its text."
