@@ -27,7 +27,7 @@ from panelspark.llm.store import documents, stored
 from panelspark.operators.joins import bounded_broadcast
 
 PERCENT = 80
-RARITY_CELLS = 1 << 17
+RARITY_CELLS = 1 << 18
 FIRST_WORDS = 3
 # Longer lines need twice the bits in their sketch.
 WIDE_FROM = 64
@@ -76,10 +76,21 @@ def may_match(x: str, y: str, percent: int) -> Column:
     """False only if sizes or sketches prove that two entries stay below the threshold."""
     of = lambda side, name: F.col(f"{side}.{name}" if side else name)
     n, m = of(x, "size"), of(y, "size")
-    total, half = of(x, "all_odd").bitwiseXOR(of(y, "all_odd")), of(x, "half_odd").bitwiseXOR(of(y, "half_odd"))
-    wide = (n > WIDE_FROM) & (m > WIDE_FROM)
-    differing = F.when(wide, F.bit_count(half) + F.bit_count(total.bitwiseXOR(half))).otherwise(F.bit_count(total))
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (n + m) * (100 - percent))
+    total = of(x, "all_odd").bitwiseXOR(of(y, "all_odd"))
+    half = F.when((n > WIDE_FROM) & (m > WIDE_FROM), of(x, "half_odd").bitwiseXOR(of(y, "half_odd"))).otherwise(0)
+    differing = F.bit_count(half) + F.bit_count(total.bitwiseXOR(half))
+    # Most pairs fail on their sizes, the cheapest test.
+    return (100 * m >= percent * n) & (100 * n >= percent * m) & (differing * (100 + percent) <= (n + m) * (100 - percent))
+
+
+def sharing_a_word(later: DataFrame, earlier: DataFrame, percent: int) -> DataFrame:
+    """Pairs (x, y) of entries with a common prefix word, y before x, that sizes, places and sketches allow to match."""
+    x, y = later.alias("x"), earlier.alias("y")
+    n, m = F.col("x.size"), F.col("y.size")
+    room = F.least(n - F.col("x.place"), m - F.col("y.place")) * (100 + percent) >= percent * (n + m)
+    first, second = F.struct("y.key", "y.pos"), F.struct("x.key", "x.pos")
+    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & may_match("x", "y", percent) & room & (first < second))
+    return pairs.select(second.alias("x"), first.alias("y"))
 
 
 def matching(pairs: DataFrame, df: DataFrame, levels: DataFrame, percent: int) -> DataFrame:
@@ -120,17 +131,11 @@ def repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text", perce
     found = matching(led.select(at.alias("x"), F.struct("lead.key", "lead.pos").alias("y")).distinct(), df, levels, percent)
 
     # All earlier entries, for those still without a match.
-    known = bounded_broadcast(found.select(F.struct("key", "pos").alias("at"), F.lit(False).alias("open")))
-    # The sign of `place` tells whether an entry is open, so both sides of the join have the same columns.
-    postings = entries.join(known, "at", "left").select("at.*", "open", F.posexplode("prefix").alias("place", "word"), "size", "all_odd", "half_odd")
-    postings = postings.withColumn("place", F.when(F.col("open").isNull(), F.col("place")).otherwise(-1 - F.col("place"))).drop("open")
-    x, y = postings.alias("x"), postings.alias("y")
-    n, m = F.col("x.size"), F.col("y.size")
-    y_place = F.greatest(F.col("y.place"), -1 - F.col("y.place"))
-    room = F.when(F.col("x.place") >= 0, F.least(n - F.col("x.place"), m - y_place)).otherwise(-1)
-    later = (F.struct("y.key", "y.pos") < F.struct("x.key", "x.pos")) & (room * (100 + percent) >= percent * (n + m))
-    pairs = x.join(y, (F.col("x.word") == F.col("y.word")) & later & may_match("x", "y", percent))
-    pairs = pairs.select(F.struct("x.key", "x.pos").alias("x"), F.struct("y.key", "y.pos").alias("y")).distinct()
+    matched = bounded_broadcast(found.select(F.struct("key", "pos").alias("at")), rows=found.count())
+    postings = lambda some: some.select("at.*", F.posexplode("prefix").alias("place", "word"), "size", "all_odd", "half_odd")
+    # Both sides of the first join are the same rows, so Spark shuffles them once.
+    rest = postings(entries.join(matched, "at", "left_anti"))
+    pairs = sharing_a_word(rest, rest, percent).union(sharing_a_word(rest, postings(entries.join(matched, "at", "left_semi")), percent)).distinct()
     found = found.union(matching(pairs, df, levels, percent))
 
     matched = entries.select("a", "b", "at").join(found.select(F.struct("key", "pos").alias("at"), F.lit(True).alias("matched")), "at", "left")
