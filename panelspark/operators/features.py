@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -183,12 +182,12 @@ def ewm_frame(df: DataFrame, features: list[str], span: float = 5.0, keys: list[
     alpha = 2/(span+1).  The first value sets m = x, w = 1; each later row
     sets w = w(1-alpha) and, if x is present, m = (w m + alpha x)/(w + alpha)
     and w = 1.  Output m on every row from the first value on.
+    Infinite values count as missing.
 
     The recurrence runs per series with `applyInPandas`: one group is one
     series, bounded by the time span.  Returns (keys..., ts_index, <f>_ewm5...).
     """
     keys = list(keys or spec.SERIES)
-    alpha = 2.0 / (span + 1.0)
     suffix = f"_ewm{int(span)}"
     sel = df.select(*keys, spec.TS, *features)
     out_schema = T.StructType(
@@ -201,23 +200,7 @@ def ewm_frame(df: DataFrame, features: list[str], span: float = 5.0, keys: list[
         pdf = pdf.sort_values(spec.TS, kind="mergesort")
         res = pdf[keys + [spec.TS]].copy()
         for f in features:
-            xs = pdf[f].to_numpy(dtype=float)
-            outv = np.full(xs.shape[0], np.nan)
-            m = np.nan
-            wgt = 0.0
-            started = False
-            for i, x in enumerate(xs):
-                if not started:
-                    if not np.isnan(x):
-                        m, wgt, started = x, 1.0, True
-                        outv[i] = m
-                    continue
-                wgt *= 1.0 - alpha
-                if not np.isnan(x):
-                    m = (wgt * m + alpha * x) / (wgt + alpha)
-                    wgt = 1.0
-                outv[i] = m
-            res[f + suffix] = outv
+            res[f + suffix] = pdf[f].astype(float).ewm(span=span, adjust=False).mean()
         return res
 
     ship_package(sel.sparkSession)
