@@ -10,6 +10,7 @@ there and stops; the same queries run continuously with another trigger.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,16 @@ from pyspark.sql import functions as F
 from panelspark import spec
 from panelspark.functions.stats import skill_from_sums
 from panelspark.plans.ingest import INGEST_PANEL_TRAIN_SQL, CurrentTable
-from panelspark.session import job_dir
+from panelspark.session import job_dir, stored
 from panelspark.sources.panel import CURRENT_TRAIN_SQL, current_train, nan_as_null, read_table, sql_is_nan, table_path
 
 # The step of a row falls due this many days after the epoch below; later arrivals count as late.
 DUE_EPOCH = "2024-01-01"
 LATE_AFTER_DAYS = 2
 
+# Train rows that one task matches with the scores of a batch.
+LABELS_PER_TASK = 500_000
+
 
 def delivery_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
     """A table's Parquet files read as a stream, in file order, with the table's schema.
@@ -64,29 +68,54 @@ def stream_train_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     return table.read()
 
 
+def running_totals(rows: DataFrame, measure: Callable[[DataFrame], DataFrame], keys: list[str], root: str) -> DataFrame:
+    """Totals per `keys` of what `measure` returns for each batch of the stream `rows`, kept up to date below `root`.
+
+    A batch adds its own sums to the totals that the batch before it wrote.
+    Both are small, so its cost depends on its own rows alone, and a replayed
+    batch writes the same totals again.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        # Streams turn this off; without it, a few sums would be spread over every shuffle partition.
+        session.conf.set("spark.sql.adaptive.enabled", "true")
+        found = measure(batch)
+        if batch_id:
+            found = found.unionByName(session.read.schema(found.schema).parquet(f"{root}/totals/batch={batch_id - 1}"))
+        sums = [F.sum(c).alias(c) for c in found.columns if c not in keys]
+        found.groupBy(*keys).agg(*sums).write.mode("overwrite").parquet(f"{root}/totals/batch={batch_id}")
+
+    _run(rows.writeStream.foreachBatch(publish), f"{root}/_progress")
+    totals = rows.sparkSession.read.parquet(f"{root}/totals")
+    return totals.where(F.col("batch") == totals.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def stream_skill_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Running holdout skill per model, seed and horizon as model scores stream in.
 
-    A stream-static join to the current train rows (target and weight
-    present) feeds a streaming aggregate of the two skill sums per
-    (model, seed, horizon), so the state is one row per group; each batch
-    rewrites the complete, small result.
+    Each batch of scores meets the current train rows (target and weight
+    present), which are derived and dealt by id once, and adds to the two skill sums per
+    (model, seed, horizon).
     """
     root = run_dir or job_dir(spark, "stream_skill_monitor", out_dir)
     labels = current_train(spark, data_dir).where(F.col(spec.TARGET).isNotNull() & F.col(spec.WEIGHT).isNotNull())
-    labels = labels.select(spec.ID, spec.HORIZON, spec.TARGET, spec.WEIGHT)
+    labels = stored(labels.select(spec.ID, spec.HORIZON, spec.TARGET, spec.WEIGHT), "stream_labels")
+    parts = 1 + labels.count() // LABELS_PER_TASK
+    labels = labels.repartition(parts, spec.ID).persist()
     scores = nan_as_null(delivery_stream(spark, data_dir, "model_scores"))
-    scores = scores.where((F.col("split") == "holdout") & F.col("prediction").isNotNull())
+    scores = scores.where((F.col("split") == "holdout") & F.col("prediction").isNotNull()).drop("split")
     y, p, w = F.col(spec.TARGET), F.col("prediction"), F.col(spec.WEIGHT)
-    sums = scores.join(labels, spec.ID).groupBy("model", "seed", spec.HORIZON).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(w * (y - p) * (y - p)).alias("s"), F.sum(w * y * y).alias("d")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/latest")
+    def skill_sums(batch: DataFrame) -> DataFrame:
+        # With as many partitions as the labels have, only the scores of the batch are shuffled.
+        batch.sparkSession.conf.set("spark.sql.shuffle.partitions", parts)
+        return batch.hint("shuffle_hash").join(labels, spec.ID).groupBy("model", "seed", spec.HORIZON).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(w * (y - p) * (y - p)).alias("s"), F.sum(w * y * y).alias("d")
+        )
 
-    _run(sums.writeStream.outputMode("complete").foreachBatch(publish), f"{root}/_progress")
-    res = spark.read.parquet(f"{root}/latest")
+    res = running_totals(scores, skill_sums, ["model", "seed", spec.HORIZON], root)
+    labels.unpersist()
     return res.select("model", "seed", spec.HORIZON, F.col("n").cast("long").alias("n"), skill_from_sums("s", "d").alias("skill"))
 
 
