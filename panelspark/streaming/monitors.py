@@ -123,20 +123,17 @@ def stream_late_row_report(spark: SparkSession, data_dir: str, out_dir: str | No
     """Rows and late rows per arrival day and code over the delivery stream (every delivered row counts).
 
     A row is late when it arrives two or more days after its step falls due
-    (2024-01-01 plus ts_index days).  The state is one row per (day, code).
+    (2024-01-01 plus ts_index days).  The totals have one row per (day, code).
     """
     root = run_dir or job_dir(spark, "stream_late_row_report", out_dir)
-    rows = delivery_stream(spark, data_dir, "panel_train")
     due = F.to_timestamp(F.lit(DUE_EPOCH)) + F.make_interval(days=F.col(spec.TS) + F.lit(LATE_AFTER_DAYS))
-    counts = rows.groupBy(F.to_date(spec.INGESTED).alias("arrival_date"), spec.CODE).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(spec.INGESTED) >= due).alias("n_late")
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/latest")
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.to_date(spec.INGESTED).alias("arrival_date"), spec.CODE).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col(spec.INGESTED) >= due).alias("n_late")
+        )
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish), f"{root}/_progress")
-    res = spark.read.parquet(f"{root}/latest")
+    res = running_totals(delivery_stream(spark, data_dir, "panel_train"), counts, ["arrival_date", spec.CODE], root)
     return res.select("arrival_date", spec.CODE, F.col("n_rows").cast("long"), F.col("n_late").cast("long"))
 
 
