@@ -1,19 +1,23 @@
 """Shape of every series: order, runs, peaks and trend of each feature over time.
 
-A series and feature become one ordered array of values, at most one per time
-step, in a single shuffle.  All statistics are native expressions over it.
+The rows of a series meet in a single shuffle.  Each of its features becomes one
+ordered array of values, at most one per time step, that NumPy measures.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark import spec
 from panelspark.functions.stats import is_finite
 from panelspark.operators.ranking import exact_quantiles
-from panelspark.operators.reshape import long
-from panelspark.session import job_dir
+from panelspark.session import job_dir, ship_package
 from panelspark.sources.panel import current_train
 
 # Values closer to the mean than this are neither above nor below it.
@@ -22,67 +26,67 @@ AT_MEAN = 1e-9
 NO_SPREAD = 1e-6
 
 
-def total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
-
-
-def count_true(flags: Column) -> Column:
-    return F.size(F.filter(flags, lambda x: x)).cast("double")
+STATISTICS = [
+    "abs_energy", "mean_abs_change", "quantile_10", "quantile_90", "count_above_mean", "count_below_mean", "longest_run_above_mean",
+    "longest_run_below_mean", "mean_crossings", "peaks", "first_max", "first_min", "autocorrelation_1", "trend_slope",
+]
 
 
-def longest_run(flags: Column) -> Column:
-    start = F.struct(F.lit(0).alias("run"), F.lit(0).alias("best"))
+def longest_run(flags: np.ndarray) -> int:
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], flags.view(np.int8), [0]])))
+    return int((edges[1::2] - edges[::2]).max(initial=0))
 
-    def step(s: Column, hit: Column) -> Column:
-        run = F.when(hit, s["run"] + 1).otherwise(0)
-        return F.struct(run.alias("run"), F.greatest(s["best"], run).alias("best"))
 
-    return F.aggregate(flags, start, step)["best"].cast("double")
+def shape(v: np.ndarray) -> list[float | None]:
+    """The `STATISTICS` of one series, None where undefined."""
+    n = len(v)
+    if not n:
+        return [0.0, None, None, None, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, None, None, None, None]
+    # Measured from the first value, the mean of a constant series is exact.
+    c = v - (v[0] + (v - v[0]).mean())
+    up, down, squares, steps = c > AT_MEAN, c < -AT_MEAN, c @ c, np.diff(v)
+    low, high = np.quantile(v, [0.1, 0.9])
+    spread = math.sqrt(squares / n) >= NO_SPREAD
+    return [
+        float(v @ v),
+        float(np.abs(steps).mean()) if n > 1 else None,
+        float(low),
+        float(high),
+        float(up.sum()),
+        float(down.sum()),
+        float(longest_run(up)),
+        float(longest_run(down)),
+        float((up[1:] != up[:-1]).sum()),
+        float(((steps[:-1] > 0) & (steps[1:] < 0)).sum()),
+        float(v.argmax() / n),
+        float(v.argmin() / n),
+        float(c[1:] @ c[:-1] * n / ((n - 1) * squares)) if spread and n > 1 else None,
+        float(c @ (np.arange(n) - (n - 1) / 2) * 12 / (n * (float(n) * n - 1))) if spread else 0.0,
+    ]
 
 
-def neighbours(values: str | Column, size: Column, compare) -> Column:
-    """`compare(value, next value)` for each pair of consecutive ones."""
-    pairs = F.greatest(size - 1, F.lit(0))
-    return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 2, pairs), compare)
+def shape_statistics(series: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, statistic, value) for rows (keys, v) with the ordered values of a series; undefined values are NULL."""
 
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            v = batch["v"]
+            values, ends = v.flatten().to_numpy(zero_copy_only=False), np.cumsum(v.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            with np.errstate(all="ignore"):
+                found = [shape(values[start:end]) for start, end in zip([0, *ends], ends)]
+            measured = {name: pa.array(column, pa.float64()) for name, column in zip(STATISTICS, zip(*found) if found else [[]] * len(STATISTICS))}
+            yield pa.record_batch({k: batch[k] for k in keys} | measured)
 
-def quantile(share: float) -> Column:
-    """Interpolated between the values on both sides of share * (n - 1)."""
-    place = share * (F.col("n") - 1)
-    low, high = (F.get("sorted", p.cast("int")) for p in (F.floor(place), F.ceil(place)))
-    return low + (high - low) * (place - F.floor(place))
+    ship_package(series.sparkSession)
+    types = [f"`{k}` {series.schema[k].dataType.simpleString()}" for k in keys] + [f"{name} double" for name in STATISTICS]
+    return series.select(*keys, "v").mapInArrow(measure, ", ".join(types)).unpivot(keys, STATISTICS, "statistic", "value")
 
 
-def shape_statistics(series: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, statistic, value) for rows (keys, v) with the ordered values of a series; undefined values are NULL."""
-    n = F.col("n")
-    first = F.get("v", F.lit(0))
-    # Measured from the first value, the mean of a constant series is exact.
-    mean = first + F.try_divide(total(F.transform("v", lambda x: x - first)), n)
-    wide = series.withColumn("n", F.size("v")).withColumns({"sorted": F.sort_array("v"), "mean": mean})
-    wide = wide.withColumn("c", F.transform("v", lambda x: x - F.col("mean")))
-    wide = wide.withColumns({"up": F.transform("c", lambda x: x > AT_MEAN), "down": F.transform("c", lambda x: x < -AT_MEAN), "squares": total(F.transform("c", lambda x: x * x))})
-    spread = F.sqrt(F.try_divide("squares", n)) >= NO_SPREAD
-    rises, falls = (neighbours("v", n, compare) for compare in (lambda a, b: b > a, lambda a, b: b < a))
-    turns = F.greatest(n - 2, F.lit(0))
-    slope = F.try_divide(total(F.transform("c", lambda x, i: x * (i - (n - 1) / 2))) * 12, n.cast("double") * (n.cast("double") * n - 1))
-    statistics = {
-        "abs_energy": total(F.transform("v", lambda x: x * x)),
-        "mean_abs_change": F.when(n > 1, F.try_divide(total(neighbours("v", n, lambda a, b: F.abs(b - a))), n - 1)),
-        "quantile_10": quantile(0.1),
-        "quantile_90": quantile(0.9),
-        "count_above_mean": count_true(F.col("up")),
-        "count_below_mean": count_true(F.col("down")),
-        "longest_run_above_mean": longest_run(F.col("up")),
-        "longest_run_below_mean": longest_run(F.col("down")),
-        "mean_crossings": count_true(neighbours("up", n, lambda a, b: a != b)),
-        "peaks": count_true(F.zip_with(F.slice(rises, 1, turns), F.slice(falls, 2, turns), lambda a, b: a & b)),
-        "first_max": F.try_divide(F.array_position("v", F.array_max("v")) - 1, n),
-        "first_min": F.try_divide(F.array_position("v", F.array_min("v")) - 1, n),
-        "autocorrelation_1": F.when(spread & (n > 1), F.try_divide(total(neighbours("c", n, lambda a, b: a * b)) * n, (n - 1) * F.col("squares"))),
-        "trend_slope": F.when(spread, slope).when(n > 0, 0.0),
-    }
-    return wide.select(*keys, *(c.cast("double").alias(name) for name, c in statistics.items())).unpivot(keys, list(statistics), "statistic", "value")
+def ordered_series(current: DataFrame, features: list[str]) -> DataFrame:
+    """(series keys, feature, v): the finite values of each feature in time order.  Rows travel whole, once for all features."""
+    rows = current.groupBy(*spec.SERIES).agg(F.sort_array(F.collect_list(F.struct(spec.TS, *features))).alias("rows"))
+    finite = [F.struct(F.lit(f).alias("feature"), F.filter(F.col("rows")[f], is_finite).alias("v")) for f in features]
+    return rows.select(*spec.SERIES, F.inline(F.array(*finite)))
 
 
 def series_shape_extraction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,10 +97,8 @@ def series_shape_extraction(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     current = current_train(spark, data_dir)
     keys = [*spec.SERIES, "feature"]
-    points = long(current, [*spec.SERIES, spec.TS], spec.double_features(current))
-    ordered = F.sort_array(F.collect_list(F.when(is_finite("x"), F.struct(spec.TS, "x"))))
     path = job_dir(spark, "series_shapes", out_dir)
-    shape_statistics(points.groupBy(*keys).agg(ordered["x"].alias("v")), keys).write.parquet(f"{path}/measured")
+    shape_statistics(ordered_series(current, spec.double_features(current)), keys).write.parquet(f"{path}/measured")
     measured = spark.read.parquet(f"{path}/measured")
 
     what = ["feature", "statistic"]
