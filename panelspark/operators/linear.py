@@ -1,10 +1,10 @@
 """Ordinary least squares by distributed normal equations.
 
-Per group, one aggregate computes the means and a second the centred
-cross-product matrix of features and target (one generated aggregate of
-(F+1)(F+2)/2 sums).  The small (F x F) system is solved per group on the
-Spark driver with a pseudo-inverse, which gives the minimum-norm solution
-when the design is singular.  Predictions join the coefficient table back.
+Every task adds up the products of features and target for its rows, group by
+group; no group's rows have to meet in one task.  The small (F x F) system is
+solved per group on the Spark driver with a pseudo-inverse, which gives the
+minimum-norm solution when the design is singular.  Predictions join the
+coefficient table back.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.functions.stats import finite_or_zero
+from panelspark.operators.regression import packed_rows, product_sums, solved
 
 
 def zero_filled(df: DataFrame, features: list[str], target: str | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -31,31 +32,21 @@ def fit_ols(df: DataFrame, by: list[str], features: list[str], target: str) -> D
     `df` must already be filled (no NULLs in features or target).
     """
     spark: SparkSession = df.sparkSession
-    cols = features + [target]
-    means = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(f"_m_{c}") for c in cols])
-    cen = df.join(means, by).select(*by, *[(F.col(c) - F.col(f"_m_{c}")).alias(c) for c in cols])
-    k = len(cols)
-    pairs = [(i, j) for i in range(k) for j in range(i, k)]
-    gram = cen.groupBy(*by).agg(*[F.sum(F.col(cols[i]) * F.col(cols[j])).alias(f"_g_{i}_{j}") for i, j in pairs])
-    rows = gram.join(means, by).collect()
+    levels = df.agg(*[F.avg(f).alias(f) for f in features]).first() if features else {}
+    shift = np.array([levels[f] or 0.0 for f in features], dtype=float)
+    x = F.array(*[F.col(f).cast("double") for f in features]).cast("array<double>")
+    rows = (df.dropna(subset=by) if by else df).select(*by, x.alias("x"), F.col(target).cast("double").alias("y"), F.lit(1.0).alias("w"))
     out = []
-    for r in rows:
-        g = np.zeros((k, k))
-        for i, j in pairs:
-            v = r[f"_g_{i}_{j}"] or 0.0
-            g[i, j] = g[j, i] = v
-        sxx, sxy = g[:-1, :-1], g[:-1, -1]
-        beta = np.linalg.pinv(sxx, rcond=1e-12, hermitian=True) @ sxy if len(features) else np.zeros(0)
-        mx = np.array([r[f"_m_{c}"] or 0.0 for c in features])
-        b0 = (r[f"_m_{target}"] or 0.0) - float(beta @ mx)
-        out.append(tuple(r[b] for b in by) + (int(r["_n"]), float(b0)) + tuple(float(b) for b in beta))
+    for key, sums in product_sums(packed_rows(rows, by, shift), by, len(features) + 2, lambda key, z, w: [w]).items():
+        b = solved(sums[0], np.zeros(len(features)))
+        out.append((*key, int(sums[0][0, 0]), float(b[0] - b[1:] @ shift), *map(float, b[1:])))
     schema = ", ".join([f"`{b}` {df.schema[b].dataType.simpleString()}" for b in by] + ["n_fit bigint", "b0 double"] + [f"`b_{f}` double" for f in features])
     return spark.createDataFrame(out, schema)
 
 
 def predict_ols(df: DataFrame, coef: DataFrame, by: list[str], features: list[str], out: str = "prediction") -> DataFrame:
     """Join each row to its group's coefficients and add b0 + sum b_f * x_f (inner join: groups without a fit drop)."""
-    j = df.join(coef.drop("n_fit"), by)
+    j = df.join(F.broadcast(coef.drop("n_fit")), by)
     pred: Column = F.col("b0")
     for f in features:
         pred = pred + F.col(f"b_{f}") * F.col(f)
