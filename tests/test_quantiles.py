@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from panelspark.operators import quantiles
+from panelspark.operators.ranking import exact_quantiles
 
 
 @pytest.mark.parametrize("margin", [5.0, -0.5])
@@ -21,3 +22,9 @@ def test_quantiles_equal_numpy(spark, monkeypatch, margin):
             v = [r[i] for r in rows if r[0] == g and r[i] is not None]
             want |= {(g, c, q): (len(v), pytest.approx(np.quantile(v, q))) for q in (0.1, 0.5, 1.0)}
     assert got == want | {("d", "x", q): (1, 1.0) for q in (0.1, 0.5, 1.0)}
+
+
+def test_groups_may_be_named_like_the_result(spark):
+    df = spark.createDataFrame([("a", "u", 1.0), ("a", "u", 2.0), ("b", "v", 5.0)], "column string, value string, x double")
+    got = exact_quantiles(df, ["column", "value"], "x", [0.5]).collect()
+    assert {(r.column, r.value, r.x) for r in got} == {("a", "u", 1.5), ("b", "v", 5.0)}
