@@ -48,7 +48,7 @@ def shape(v: np.ndarray) -> list[float | None]:
     low, high = np.quantile(v, [0.1, 0.9])
     spread = math.sqrt(squares / n) >= NO_SPREAD
     return [
-        float(v @ v),
+        float((v * v).cumsum()[-1]),
         float(np.abs(steps).mean()) if n > 1 else None,
         float(low),
         float(high),
